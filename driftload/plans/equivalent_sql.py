@@ -223,3 +223,8 @@ SQL_BY_JOB = {
     "reject_split": REJECT_SPLIT_SQL,
     "ingest_batch": INGEST_BATCH_SQL,
 }
+
+RECORD_LOCKS_SQL = LANDED_RECORDS + ADMISSION + """
+SELECT stem || '.lock' AS lock_name, file_id FROM decided WHERE decision = 'admitted'
+"""
+SQL_BY_JOB["record_locks"] = RECORD_LOCKS_SQL

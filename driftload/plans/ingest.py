@@ -47,6 +47,8 @@ WRITTEN = (ACCEPTED, REFUSED, MALFORMED)
 
 LEDGER = "ingest_state.file_locks"
 RECENT_KEYS = "ingest_state.recent_keys"
+WRITTEN_LOG = "ingest_state.written_rows"
+FILE_LOG = "ingest_state.file_outcomes"
 LEDGER_COLUMNS = [
     ("lock_dir", "STRING"),
     ("lock_name", "STRING"),
@@ -55,6 +57,24 @@ LEDGER_COLUMNS = [
     ("discovered_at", "TIMESTAMP"),
 ]
 RECENT_COLUMNS = [("feed_name", "STRING"), ("dedup_key", "STRING"), ("seen_at", "TIMESTAMP")]
+WRITTEN_LOG_COLUMNS = [
+    ("file_id", "BIGINT"),
+    ("line_no", "BIGINT"),
+    ("table_name", "STRING"),
+    ("failure_reason", "STRING"),
+    ("discovered_at", "TIMESTAMP"),
+]
+FILE_LOG_COLUMNS = [
+    ("file_id", "BIGINT"),
+    ("feed_name", "STRING"),
+    ("object_path", "STRING"),
+    ("discovered_at", "TIMESTAMP"),
+    ("data_lines", "BIGINT"),
+    ("malformed", "BIGINT"),
+    ("suppressed", "BIGINT"),
+    ("accepted", "BIGINT"),
+    ("rejected", "BIGINT"),
+]
 
 CARRY = ("file_id", "source", "record", "output_table", "dead_letter_table")
 
@@ -75,6 +95,7 @@ def stamp_source(survivors: DataFrame) -> DataFrame:
 
 
 def route(
+    admitted: DataFrame,
     keyed: DataFrame,
     columns: DataFrame,
     earlier_keys: DataFrame | None = None,
@@ -84,9 +105,10 @@ def route(
     """Per-line outcomes of a commit, one frame for every write and report.
 
     ``route`` is ``accepted`` or ``refused`` for session survivors,
-    ``malformed`` for lines that could not be bound, ``file`` for one count
-    row per object, and (with ``keep_state``) ``seen`` for the latest time of
-    every key, which the next stepwise commit reads.
+    ``malformed`` for lines that could not be bound, ``file`` for one row
+    per admitted object (its line counts and its new lock), and (with
+    ``keep_state``) ``seen`` for the latest time of every key, which the next
+    stepwise commit reads.
     """
     formatter = formatter or stamp_source
     malformed = keyed.where(F.col("failure_reason").isNotNull()).select(
@@ -115,11 +137,18 @@ def route(
         F.when(ok, F.col("stamped")).alias("stamped"),
         "dedup_key",
     )
-    files = keyed.groupBy("file_id", "feed_name", "discovered_at").agg(
+    counts = keyed.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count("failure_reason").alias("malformed_lines"),
         F.count(F.when(F.col("dedup_key").isNotNull(), 1)).alias("copies"),
-    ).withColumn("route", F.lit(FILE))
+    )
+    files = (
+        adm.new_locks(admitted)
+        .join(admitted.select("file_id", "feed_name"), "file_id")
+        .join(counts, "file_id", "left")
+        .fillna(0, ["data_lines", "malformed_lines", "copies"])
+        .withColumn("route", F.lit(FILE))
+    )
     out = kept.unionByName(malformed, allowMissingColumns=True).unionByName(files, allowMissingColumns=True)
     if keep_state:
         seen = sessions.latest_seen(copies).select(
@@ -140,7 +169,8 @@ def file_outcomes(routed: DataFrame) -> DataFrame:
     ``data_lines = malformed + suppressed + accepted + rejected``.
     """
     files = routed.where(F.col("route") == FILE).select(
-        "file_id", "feed_name", "discovered_at", "data_lines", F.col("malformed_lines").alias("malformed"), "copies"
+        "file_id", "feed_name", "object_path", "discovered_at", "data_lines",
+        F.col("malformed_lines").alias("malformed"), "copies",
     )
     kept = routed.where(F.col("route").isin(ACCEPTED, REFUSED)).groupBy("file_id").agg(
         F.count(F.when(F.col("route") == ACCEPTED, 1)).alias("accepted"),
@@ -150,6 +180,7 @@ def file_outcomes(routed: DataFrame) -> DataFrame:
     return joined.select(
         "file_id",
         "feed_name",
+        "object_path",
         "discovered_at",
         "data_lines",
         "malformed",
@@ -174,20 +205,20 @@ class Commit:
 
     @property
     def files(self) -> DataFrame:
-        """Every candidate object with its admission decision and line outcomes (zeros if none)."""
-        outcomes = file_outcomes(self.routed).drop("feed_name", "discovered_at")
-        admitted = self.decisions.where(F.col("decision") == adm.ADMITTED)
-        joined = admitted.join(outcomes, "file_id", "left")
-        return joined.fillna(0, ["data_lines", "malformed", "suppressed", "accepted", "rejected"])
+        """Every admitted object with its line outcomes (zeros for objects without lines)."""
+        return file_outcomes(self.routed)
 
     @property
     def locks(self) -> DataFrame:
-        return adm.new_locks(self.decisions)
+        """The lock of every admitted stem, written after the outputs."""
+        return self.routed.where(F.col("route") == FILE).select(*[c for c, _ in LEDGER_COLUMNS])
 
 
 def create_state_tables(wh: Warehouse) -> None:
     wh.create(LEDGER, LEDGER_COLUMNS, "stems admitted by the loader")
     wh.create(RECENT_KEYS, RECENT_COLUMNS, "latest time of recently seen record keys")
+    wh.create(WRITTEN_LOG, WRITTEN_LOG_COLUMNS, "every row written, by file and line")
+    wh.create(FILE_LOG, FILE_LOG_COLUMNS, "line outcomes of every admitted file")
 
 
 def _other_commits(commit_id: str):
@@ -212,10 +243,41 @@ def recent_keys(wh: Warehouse, commit_id: str, since=None) -> DataFrame | None:
     return keys.select("feed_name", "dedup_key", F.col("seen_at").alias("t"))
 
 
-def _feed_tables(landing: Landing) -> list[tuple[str, str, str]]:
-    """(feed, output table, dead-letter table) of every configured feed: a handful of config rows."""
-    rows = landing.feeds.select("feed_name", "output_table", "dead_letter_table").collect()
-    return [(r.feed_name, r.output_table, r.dead_letter_table) for r in rows]
+@dataclass
+class TableSetup:
+    """Tables a commit writes, prepared once per run or stream.
+
+    Checks that every target exists (the loader never creates a target),
+    creates missing dead-letter and state tables, and resolves each target's
+    column order and types from the catalog and the descriptors. All of it
+    comes from the handful of feed and descriptor rows.
+    """
+
+    feeds: list[tuple[str, str, str]]
+    schemas: dict[str, list[tuple[str, str]]]
+
+    @classmethod
+    def prepare(cls, wh: Warehouse, landing: Landing) -> "TableSetup":
+        rows = landing.feeds.select("feed_name", "output_table", "dead_letter_table").collect()
+        feeds = [(r.feed_name, r.output_table, r.dead_letter_table) for r in rows]
+        for _, target, _ in feeds:
+            wh.require(target)
+        create_state_tables(wh)
+        for _, _, dead in feeds:
+            wh.create(dead, list(validate.DEAD_LETTER_COLUMNS), "dead letters")
+        described = validate.described_columns(landing.columns).select("table_name", "column_name", "sql_type").collect()
+        types: dict[str, dict[str, str]] = {}
+        for r in described:
+            types.setdefault(r.table_name, {})[r.column_name.lower()] = r.sql_type
+        schemas = {
+            target: [(c, types.get(target, {}).get(c.lower()) or "STRING") for c in wh.data_columns(target)]
+            for _, target, _ in feeds
+        }
+        return cls(feeds, schemas)
+
+    @property
+    def tables(self) -> list[str]:
+        return sorted({t for _, target, dead in self.feeds for t in (target, dead)})
 
 
 def _target_schema(wh: Warehouse, columns: DataFrame, table: str) -> list[tuple[str, str]]:
@@ -239,6 +301,9 @@ def run_commit(
     on_malformed: str = "dead_letter",
     formatter: Formatter | None = None,
     per_poll: bool = False,
+    log_rows: bool = False,
+    on_write: Callable[[str], None] | None = None,
+    setup: TableSetup | None = None,
 ) -> Commit:
     """Run one commit of the ingest and write its outputs.
 
@@ -250,15 +315,15 @@ def run_commit(
     ``MalformedFilesError`` before anything is written when an admitted file
     has a malformed line. ``per_poll`` writes the rows of each discovery
     poll as their own commit ``<commit_id>.p<poll>``, so a later retry of the
-    same run replaces each poll's partition.
+    same run replaces each poll's partition. ``log_rows`` also records every
+    written row and every file's line outcomes in the ingest log tables.
+    ``on_write`` is called with each table name after its write. ``setup``
+    reuses table checks made once for a whole stream.
     """
     if on_malformed not in ("dead_letter", "fail"):
         raise ValueError("on_malformed must be 'dead_letter' or 'fail'")
     commit_id = commit_id or f"batch-{uuid.uuid4().hex}"
-    feeds = _feed_tables(landing)
-    for _, target, _ in feeds:
-        wh.require(target)
-    create_state_tables(wh)
+    setup = setup or TableSetup.prepare(wh, landing)
 
     candidates = adm.candidate_objects(landing)
     if objects is not None:
@@ -267,25 +332,28 @@ def run_commit(
     earlier_locks = ledger_locks(wh, commit_id) if use_ledger else None
     if earlier_locks is not None:
         held = earlier_locks if held is None else held.unionByName(earlier_locks)
-    decisions = materialize(adm.decide(candidates, held))
+    decisions = adm.decide(candidates, held)
     admitted = decisions.where(F.col("decision") == adm.ADMITTED)
 
     keyed = records.keyed_lines(landing, admitted).persist(StorageLevel.MEMORY_AND_DISK)
     earlier = recent_keys(wh, commit_id, earlier_since) if keep_state else None
     observed = Observation(f"ingest-{commit_id}")
-    routed = route(keyed, landing.columns, earlier, formatter, keep_state).observe(
+    written = F.col("route").isin(*WRITTEN)
+    per_table = [F.count(F.when(written & (F.col("table_name") == t), 1)).alias(f"rows:{t}") for t in setup.tables]
+    routed = route(admitted, keyed, landing.columns, earlier, formatter, keep_state).observe(
         observed,
-        F.sum(F.when(F.col("route") == FILE, F.col("data_lines"))).alias("read"),
+        F.coalesce(F.sum(F.when(F.col("route") == FILE, F.col("data_lines"))), F.lit(0)).alias("read"),
         F.count(F.when(F.col("route") == MALFORMED, 1)).alias("malformed"),
         F.count(F.when(F.col("route") == ACCEPTED, 1)).alias("accepted"),
         F.count(F.when(F.col("route") == REFUSED, 1)).alias("refused"),
-        F.sum(F.when(F.col("route") == FILE, F.col("copies"))).alias("copies"),
+        F.coalesce(F.sum(F.when(F.col("route") == FILE, F.col("copies"))), F.lit(0)).alias("copies"),
+        *per_table,
     )
     try:
-        routed = materialize(routed)
+        routed = materialize(routed, "routed")
     finally:
         keyed.unpersist()
-    counts = {k: (v or 0) for k, v in observed.get.items()}
+    counts = dict(observed.get)
     counts["suppressed"] = counts["copies"] - counts["accepted"] - counts["refused"]
     log.info("commit %s: read %s, malformed %s, suppressed %s, accepted %s, refused %s", commit_id,
              counts["read"], counts["malformed"], counts["suppressed"], counts["accepted"], counts["refused"])
@@ -298,25 +366,28 @@ def run_commit(
             f"{counts['malformed']} malformed lines in admitted files, e.g. {', '.join(names)}", bad
         )
 
-    per_table = {
-        r.table_name: r.n
-        for r in routed.where(F.col("route").isin(*WRITTEN)).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
     poll_commit = [F.concat(F.lit(commit_id + ".p"), F.unix_micros("discovered_at").cast("string")).alias(COMMIT)] if per_poll else []
-    for _, target, dead in feeds:
-        if per_table.get(target):
-            schema = _target_schema(wh, landing.columns, target)
+
+    def write(table: str, rows: DataFrame) -> None:
+        wh.write_commit(table, rows.select("*", *poll_commit), commit_id)
+        if on_write is not None:
+            on_write(table)
+
+    for _, target, dead in setup.feeds:
+        if counts[f"rows:{target}"]:
             rows = routed.where((F.col("route") == ACCEPTED) & (F.col("table_name") == target))
-            wh.write_commit(target, rows.select(*validate.target_row(F.col("stamped"), schema), *poll_commit), commit_id)
-        wh.create(dead, list(validate.DEAD_LETTER_COLUMNS), "dead letters")
-        if per_table.get(dead):
+            write(target, rows.select(*validate.target_row(F.col("stamped"), setup.schemas[target]), "discovered_at"))
+        if counts[f"rows:{dead}"]:
             rows = routed.where(F.col("route").isin(REFUSED, MALFORMED) & (F.col("table_name") == dead))
-            write_dead_letters(wh, dead, rows.select("table_row", "failure_reason", *poll_commit), commit_id)
-        log_dead_letters(routed, dead)
+            write(dead, rows.where(F.col("table_row").isNotNull()).select("table_row", "failure_reason", "discovered_at"))
+            log_dead_letters(routed, dead)
     if keep_state:
         seen = routed.where(F.col("route") == SEEN).select("feed_name", "dedup_key", F.col("discovered_at").alias("seen_at"))
-        wh.write_commit(RECENT_KEYS, seen.select("*", *poll_commit), commit_id)
-    wh.write_commit(LEDGER, commit.locks.select("*", *poll_commit), commit_id)
+        write(RECENT_KEYS, seen.withColumn("discovered_at", F.col("seen_at")))
+    if log_rows:
+        write(WRITTEN_LOG, routed.where(F.col("route").isin(*WRITTEN)))
+        write(FILE_LOG, commit.files)
+    write(LEDGER, commit.locks)
     return commit
 
 
@@ -341,7 +412,7 @@ def malformed_files(commit: Commit) -> DataFrame:
         F.count(F.lit(1)).alias("bad_lines"),
         F.min(F.struct("line_no", "failure_reason")).alias("first"),
     )
-    paths = commit.decisions.select("file_id", "object_path")
+    paths = commit.routed.where(F.col("route") == FILE).select("file_id", "object_path")
     return per_file.join(paths, "file_id").select(
         "file_id", "object_path", "bad_lines", F.col("first.line_no").alias("first_bad_line"),
         F.col("first.failure_reason").alias("failure_reason"),

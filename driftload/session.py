@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -20,12 +22,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return a frame that reads it back.
+def materialize(df: DataFrame, label: str = "frame") -> DataFrame:
+    """Write ``df`` under the checkpoint folder and return a frame that reads it back.
 
     Used where one result feeds several writes, or where a write replaces a
-    table its own plan read: the checkpoint is computed once, survives lost
-    executors, and cuts the lineage back to the source tables.
+    table its own plan read: the result is computed once in a single job,
+    survives lost executors, and cuts the lineage back to the source tables.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/driftload-{label}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -106,14 +106,17 @@ class Warehouse:
                 .insertInto(self.ident(name), overwrite=True)
             )
             return
+        # The view lives in the rows' own session, which differs from
+        # ``self.spark`` inside a streaming micro-batch.
+        session = rows.sparkSession
         rows.select(*cols).createOrReplaceTempView(view)
         try:
-            self.spark.sql(
+            session.sql(
                 f"INSERT OVERWRITE TABLE {self.ident(name)} PARTITION ({COMMIT} = '{commit_id}') "
                 f"SELECT {', '.join(_quote(c) for c in cols)} FROM {view}"
             )
         finally:
-            self.spark.catalog.dropTempView(view)
+            session.catalog.dropTempView(view)
 
 
 def write_dead_letters(wh: Warehouse, name: str, rows: DataFrame, commit_id: str) -> None:
