@@ -24,6 +24,16 @@ INVALID_UTF8 = "invalid_utf8"
 INVALID_JSON = "invalid_json"
 
 
+def bound() -> Column:
+    """Lines that became records.
+
+    Filter on this rather than on ``record``, ``payload`` or ``dedup_key``: a
+    predicate on those carries the whole binding expression into the filter,
+    so it would be evaluated twice per line.
+    """
+    return F.col("failure_reason").isNull()
+
+
 def file_headers(objects: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per object with its header split on the feed's delimiter.
 
@@ -117,7 +127,7 @@ def with_fingerprint(bound: DataFrame, exclude: Iterable[str] = ()) -> DataFrame
     """Adds ``dedup_key``; names in ``exclude`` (exact match) are ignored."""
     names = list(exclude)
     payload = text.pairs_json(without_names(F.col("record"), names)) if names else F.col("payload")
-    return bound.withColumn("dedup_key", F.when(F.col("record").isNotNull(), fingerprint(payload)))
+    return bound.withColumn("dedup_key", F.when(F.col("failure_reason").isNull(), fingerprint(payload)))
 
 
 def stamped_record(record: Column, source: Column) -> Column:

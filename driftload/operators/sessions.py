@@ -26,8 +26,8 @@ KEY = ("feed_name", "dedup_key")
 
 
 def copies(keyed: DataFrame) -> DataFrame:
-    """Bound lines with a key whose object has a discovery time."""
-    return keyed.where(F.col("dedup_key").isNotNull() & F.col("discovered_at").isNotNull()).withColumn(
+    """Bound lines (with a key) whose object has a discovery time."""
+    return keyed.where(F.col("failure_reason").isNull() & F.col("discovered_at").isNotNull()).withColumn(
         "t", F.col("discovered_at")
     )
 

@@ -45,7 +45,7 @@ def lag_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_records_approx(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
     """Records holding at least ``share`` of their feed's copies, with their copy counts."""
-    keyed = records.keyed_lines(Landing.read(spark, data_dir)).where(F.col("dedup_key").isNotNull())
+    keyed = records.keyed_lines(Landing.read(spark, data_dir)).where(records.bound())
     per_key = keyed.groupBy("feed_name", "dedup_key").agg(F.count(F.lit(1)).alias("est_copies"))
     totals = per_key.groupBy("feed_name").agg(F.sum("est_copies").alias("n"))
     joined = per_key.join(F.broadcast(totals), "feed_name")
@@ -54,7 +54,7 @@ def heavy_hitter_records_approx(spark: SparkSession, data_dir: str, share: float
 
 def column_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values per feed and header name over bound records."""
-    keyed = records.keyed_lines(Landing.read(spark, data_dir)).where(F.col("record").isNotNull())
+    keyed = records.keyed_lines(Landing.read(spark, data_dir)).where(records.bound())
     pairs = keyed.select("feed_name", F.explode("record").alias("p"))
     return pairs.groupBy("feed_name", F.col("p.name").alias("header_name")).agg(
         F.approx_count_distinct("p.value", DISTINCT_RSD).cast("double").alias("distinct_estimate")

@@ -382,7 +382,7 @@ def record_lineage(spark: SparkSession, data_dir: str, wh: Warehouse | None = No
     wh, landing = _prepared(spark, data_dir, wh)
     routed = ingest.ingest_batch(spark, wh, landing).routed
     accepted = routed.where(F.col("route") == ingest.ACCEPTED).select("file_id", "line_no", "feed_name", "dedup_key")
-    keyed = records.keyed_lines(landing).where(F.col("dedup_key").isNotNull())
+    keyed = records.keyed_lines(landing).where(records.bound())
     carriers = keyed.select("feed_name", "dedup_key", "file_id").distinct().groupBy("feed_name", "dedup_key").agg(
         F.array_sort(F.collect_list("file_id")).alias("carried_by")
     )

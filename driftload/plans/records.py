@@ -42,7 +42,7 @@ def malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def to_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bound records as compact JSON text in header order."""
-    return _keyed(spark, data_dir).where(F.col("payload").isNotNull()).select("file_id", "line_no", "payload")
+    return _keyed(spark, data_dir).where(records.bound()).select("file_id", "line_no", "payload")
 
 
 def provenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The MD5 content key of every record."""
-    return _keyed(spark, data_dir).where(F.col("dedup_key").isNotNull()).select("file_id", "line_no", "dedup_key")
+    return _keyed(spark, data_dir).where(records.bound()).select("file_id", "line_no", "dedup_key")
 
 
 def fingerprint_excluding_columns(
@@ -60,7 +60,7 @@ def fingerprint_excluding_columns(
 ) -> DataFrame:
     """Content keys that ignore the named attributes."""
     keyed = _keyed(spark, data_dir, exclude=exclude)
-    return keyed.where(F.col("dedup_key").isNotNull()).select("file_id", "line_no", "dedup_key")
+    return keyed.where(records.bound()).select("file_id", "line_no", "dedup_key")
 
 
 def from_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +73,13 @@ def from_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records as JSON with 'source' set to the file name."""
-    keyed = _keyed(spark, data_dir).where(F.col("record").isNotNull())
+    keyed = _keyed(spark, data_dir).where(records.bound())
     return records.with_stamped_row(keyed).select("file_id", "line_no", "row")
 
 
 def source_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose own 'source' column is replaced by the file name."""
-    keyed = _keyed(spark, data_dir).where(F.exists("record", lambda p: p["name"] == "source"))
+    keyed = _keyed(spark, data_dir).where(records.bound()).where(F.exists("record", lambda p: p["name"] == "source"))
     original = F.get(F.filter("record", lambda p: p["name"] == "source"), 0)["value"]
     return keyed.select("file_id", "line_no", original.alias("original"), F.col("source").alias("stamped"))
 
@@ -90,7 +90,7 @@ def unordered_fingerprint_duplicates(spark: SparkSession, data_dir: str) -> Data
     The loose key hashes the pairs with lower-cased names, sorted by name; of
     two pairs that then share a name, the later value wins.
     """
-    keyed = _keyed(spark, data_dir).where(F.col("record").isNotNull())
+    keyed = _keyed(spark, data_dir).where(records.bound())
     lowered = F.transform("record", lambda p: F.struct(F.lower(p["name"]).alias("name"), p["value"].alias("value")))
     names = F.array_distinct(F.transform(lowered, lambda p: p["name"]))
     last_value = F.transform(
@@ -114,7 +114,7 @@ def repeated_records_top(spark: SparkSession, data_dir: str, top: int = 20) -> D
     The rank filter over a window lets Spark keep only the top rows of each
     feed in every task before the shuffle (window group limit).
     """
-    keyed = _keyed(spark, data_dir).where(F.col("dedup_key").isNotNull())
+    keyed = _keyed(spark, data_dir).where(records.bound())
     per_key = keyed.groupBy("feed_name", "dedup_key").agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct("file_id").alias("files")
     )
