@@ -1,0 +1,154 @@
+"""A streaming source that reports each new file under the feed globs once.
+
+Spark's file stream source skips names starting with '_' or '.' and, after
+its first batch, ignores files older than ``maxFileAge``. Landing zones
+receive both, so this source lists the globs itself on every trigger:
+
+* each trigger lists every glob and keeps the files not seen before;
+* the new paths of a batch are appended to a log under ``state`` (one JSON
+  file per batch), which is also how a restarted stream knows what it saw;
+* files present when the stream starts come out in its first batch, and no
+  file is dropped for its age; a rewrite of a known path is not new.
+
+Use it as ``spark.readStream.format("landing_listing")`` with options
+``globs`` (JSON list of ``[feed_name, glob]``) and ``state`` (a folder).
+"""
+
+from __future__ import annotations
+
+import json
+import os
+import re
+import sys
+
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+SCHEMA = "feed_name string, path string, size bigint, modified_ms bigint"
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def glob_pattern(glob: str) -> re.Pattern:
+    """``*`` and ``?`` within one '/' segment, ``**`` across segments, everything else literal."""
+    out, i = [], 0
+    while i < len(glob):
+        if glob.startswith("**", i):
+            out.append(".*")
+            i += 2
+        elif glob[i] == "*":
+            out.append("[^/]*")
+            i += 1
+        elif glob[i] == "?":
+            out.append("[^/]")
+            i += 1
+        else:
+            out.append(re.escape(glob[i]))
+            i += 1
+    return re.compile("".join(out) + r"\Z")
+
+
+def _filesystem(root: str):
+    from pyarrow import fs as pafs
+
+    if "://" in root and not root.startswith("file://"):
+        return pafs.FileSystem.from_uri(root)
+    return pafs.LocalFileSystem(), re.sub(r"^file:(//)?", "", root)
+
+
+def list_glob(glob: str) -> list[tuple[str, int, int]]:
+    """``(path, size, modified_ms)`` of every file matching ``glob``, hidden names included."""
+    from pyarrow import fs as pafs
+
+    wild = re.search(r"[*?]", glob)
+    root = glob if wild is None else glob[: glob.rfind("/", 0, wild.start()) + 1]
+    filesystem, inner = _filesystem(root)
+    prefix = root[: len(root) - len(inner)] if root.endswith(inner) else ""
+    pattern = glob_pattern(glob)
+    try:
+        infos = filesystem.get_file_info(pafs.FileSelector(inner.rstrip("/") or "/", recursive=True))
+    except FileNotFoundError:
+        return []
+    found = []
+    for info in infos:
+        if info.type != pafs.FileType.File:
+            continue
+        path = prefix + info.path
+        if pattern.match(path):
+            modified = int(info.mtime.timestamp() * 1000) if info.mtime else 0
+            found.append((path, info.size or 0, modified))
+    return found
+
+
+class _Batch(InputPartition):
+    def __init__(self, rows):
+        self.rows = rows
+
+
+class ListingReader(DataSourceStreamReader):
+    def __init__(self, options: dict):
+        self.globs = json.loads(options["globs"])
+        self.state = options["state"]
+        os.makedirs(self.state, exist_ok=True)
+        self.logged = sorted(int(n[:-5]) for n in os.listdir(self.state) if n.endswith(".json"))
+        self.seen = set()
+        for n in self.logged:
+            self.seen.update(r[1] for r in self._batch_rows(n))
+
+    def _batch_rows(self, n: int) -> list:
+        with open(os.path.join(self.state, f"{n}.json")) as f:
+            return json.load(f)
+
+    def initialOffset(self) -> dict:
+        return {"batch": 0}
+
+    def latestOffset(self) -> dict:
+        last = self.logged[-1] if self.logged else 0
+        new = []
+        for feed, glob in self.globs:
+            for path, size, modified in list_glob(glob):
+                if path not in self.seen:
+                    self.seen.add(path)
+                    new.append([feed, path, size, modified])
+        if new:
+            last += 1
+            with open(os.path.join(self.state, f"{last}.json"), "w") as f:
+                json.dump(sorted(new), f)
+            self.logged.append(last)
+        return {"batch": last}
+
+    def partitions(self, start: dict, end: dict):
+        return [_Batch(self._batch_rows(n)) for n in range(start["batch"] + 1, end["batch"] + 1)]
+
+    def read(self, partition: _Batch):
+        for feed, path, size, modified in partition.rows:
+            yield (feed, path, size, modified)
+
+    def commit(self, end: dict) -> None:
+        pass
+
+
+class LandingListing(DataSource):
+    """``landing_listing``: new files under the feed globs, each reported once."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "landing_listing"
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def streamReader(self, schema) -> ListingReader:
+        return ListingReader(self.options)
+
+
+def new_files_stream(spark: SparkSession, globs: list[tuple[str, str]], state: str):
+    """A streaming DataFrame of ``feed_name, path, size, modified_ms`` for every new file."""
+    spark.dataSource.register(LandingListing)
+    return (
+        spark.readStream.format(LandingListing.name())
+        .option("globs", json.dumps([list(g) for g in globs]))
+        .option("state", state)
+        .load()
+    )
