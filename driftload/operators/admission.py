@@ -90,6 +90,7 @@ def new_locks(decisions: DataFrame) -> DataFrame:
         F.col("mutex_directory").alias("lock_dir"),
         "object_path",
         "discovered_at",
+        "feed_name",
     )
 
 

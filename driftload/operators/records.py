@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions import text
+from driftload.session import broadcast_if_small, materialize
 from driftload.sources.landing import Landing, feed_objects
 
 SHORT_ROW = "short_row"
@@ -53,18 +54,28 @@ def file_headers(objects: DataFrame, lines: DataFrame) -> DataFrame:
     return files.withColumn("last_pos", last_pos)
 
 
-def scan_lines(landing: Landing, objects: DataFrame | None = None) -> DataFrame:
+def headed_files(landing: Landing, objects: DataFrame | None = None) -> DataFrame:
+    """``file_headers`` of the given objects (default: every feed object), written once.
+
+    One row per file. Materializing it makes its size known exactly: within
+    ``driftload.broadcastFilesBytes`` it is broadcast to the lines;
+    beyond that the join is a sort-merge join whose skewed file partitions
+    (one huge snapshot) AQE splits.
+    """
+    objects = feed_objects(landing) if objects is None else objects
+    return broadcast_if_small(materialize(file_headers(objects, landing.lines), "file-headers"))
+
+
+def scan_lines(landing: Landing, objects: DataFrame | None = None, files: DataFrame | None = None) -> DataFrame:
     """Every data line (line_no > 1) of the given feed objects, split on the feed's delimiter.
 
-    ``objects`` defaults to every object matched by a feed glob. Lines whose
-    bytes or whose file's header are not valid UTF-8 get ``failure_reason =
+    ``objects`` defaults to every object matched by a feed glob; ``files``
+    may pass their ``headed_files`` instead. Lines whose bytes or whose
+    file's header are not valid UTF-8 get ``failure_reason =
     'invalid_utf8'`` and null ``header``/``fields``.
     """
-    objects = feed_objects(landing) if objects is None else objects
-    files = file_headers(objects, landing.lines)
+    files = headed_files(landing, objects) if files is None else files
     data = landing.lines.where(F.col("line_no") > 1).select("file_id", "line_no", "raw")
-    # One row per file on the right: Spark broadcasts it when small, otherwise
-    # a sort-merge join whose skewed file partitions AQE splits.
     joined = data.join(files, "file_id")
     valid = F.col("header").isNotNull() & text.is_utf8(F.col("raw"))
     return joined.select(
@@ -179,7 +190,9 @@ def malformed_line_row(raw: Column, source: Column) -> Column:
     return F.to_json(F.create_map(F.lit("line"), text.decoded_lossy(raw), F.lit("source"), source))
 
 
-def keyed_lines(landing: Landing, objects: DataFrame | None = None, exclude: Iterable[str] = ()) -> DataFrame:
+def keyed_lines(
+    landing: Landing, objects: DataFrame | None = None, exclude: Iterable[str] = (), files: DataFrame | None = None
+) -> DataFrame:
     """Scan, bind, render and fingerprint: every data line with its record state."""
-    bound = bind_records(scan_lines(landing, objects))
+    bound = bind_records(scan_lines(landing, objects, files))
     return with_fingerprint(with_payload(bound), exclude)

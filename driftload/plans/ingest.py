@@ -144,7 +144,6 @@ def route(
     )
     files = (
         adm.new_locks(admitted)
-        .join(admitted.select("file_id", "feed_name"), "file_id")
         .join(counts, "file_id", "left")
         .fillna(0, ["data_lines", "malformed_lines", "copies"])
         .withColumn("route", F.lit(FILE))
@@ -333,9 +332,11 @@ def run_commit(
     if earlier_locks is not None:
         held = earlier_locks if held is None else held.unionByName(earlier_locks)
     decisions = adm.decide(candidates, held)
-    admitted = decisions.where(F.col("decision") == adm.ADMITTED)
+    # Admitted objects with their split headers, one row per file, written
+    # once: the line scan and the lock rows both read it.
+    admitted = records.headed_files(landing, decisions.where(F.col("decision") == adm.ADMITTED))
 
-    keyed = records.keyed_lines(landing, admitted).persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = records.keyed_lines(landing, files=admitted).persist(StorageLevel.MEMORY_AND_DISK)
     earlier = recent_keys(wh, commit_id, earlier_since) if keep_state else None
     observed = Observation(f"ingest-{commit_id}")
     written = F.col("route").isin(*WRITTEN)

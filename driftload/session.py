@@ -33,3 +33,33 @@ def materialize(df: DataFrame, label: str = "frame") -> DataFrame:
     folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/driftload-{label}-{uuid.uuid4().hex}"
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def stored_bytes(df: DataFrame) -> int | None:
+    """Bytes on storage of a frame that reads files (e.g. one returned by ``materialize``)."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+# Largest stored size (bytes) of a per-file side that joins are told to broadcast.
+BROADCAST_CONF = "driftload.broadcastFilesBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Hint a broadcast when the frame's stored size is within the configured bound.
+
+    The frame must read files (so its size is known exactly); beyond the
+    bound the join is left to Spark, which plans a shuffle join.
+    """
+    from pyspark.sql import functions as F
+
+    limit = int(df.sparkSession.conf.get(BROADCAST_CONF, str(DEFAULT_BROADCAST_BYTES)))
+    size = stored_bytes(df)
+    return F.broadcast(df) if size is not None and size <= limit else df

@@ -82,19 +82,33 @@ def feed_settings(feeds: DataFrame) -> DataFrame:
     )
 
 
+def feed_match(objects: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Attach each object to the first feed (by name) whose glob matches ``gs://bucket/path``.
+
+    Objects of no feed are dropped. The feed options are job configuration,
+    one row per configured feed, so their globs are read once and compiled
+    into a single ``CASE`` expression; the settings then join by feed name on
+    a broadcast of those few rows. No nested-loop join, and the listing's
+    size estimate stays that of the listing.
+    """
+    settings = feed_settings(feeds)
+    globs = settings.select("feed_name", "glob_regex").orderBy("feed_name").collect()
+    uri = text.object_uri(F.col("bucket"), F.col("object_path"))
+    match = F.lit(None).cast("string")
+    for row in reversed(globs):
+        match = F.when(F.regexp_like(uri, F.lit(row.glob_regex)), F.lit(row.feed_name)).otherwise(match)
+    named = objects.withColumn("feed_name", match).where(F.col("feed_name").isNotNull())
+    return named.join(F.broadcast(settings.drop("glob_regex")), "feed_name")
+
+
 def feed_objects(landing: Landing) -> DataFrame:
     """Objects whose ``gs://bucket/path`` matches a feed's glob, with that feed's settings.
 
     Names starting with '_' or '.' are kept and folder markers are included;
-    callers drop what they do not need. The feed table holds one row per
-    configured feed, a fixed handful, so it is broadcast to the listing.
+    callers drop what they do not need.
     """
-    feeds = F.broadcast(feed_settings(landing.feeds))
-    objects = landing.objects
-    matched = objects.join(
-        feeds, F.regexp_like(text.object_uri(objects["bucket"], objects["object_path"]), feeds["glob_regex"])
-    )
-    return matched.drop("glob_regex").withColumn("source", text.file_name(F.col("object_path")))
+    matched = feed_match(landing.objects, landing.feeds)
+    return matched.withColumn("source", text.file_name(F.col("object_path")))
 
 
 def object_lines(objects: DataFrame, lines: DataFrame) -> DataFrame:
