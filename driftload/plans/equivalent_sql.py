@@ -228,3 +228,222 @@ SQL_BY_JOB = {
     "reject_split": REJECT_SPLIT_SQL,
     "ingest_batch": INGEST_BATCH_SQL,
 }
+
+# -- further jobs --------------------------------------------------------------
+
+BIND_HEADER_SQL = LANDED_RECORDS + """
+SELECT file_id, line_no, record, failure_reason FROM recorded WHERE scan_failure IS NULL
+"""
+
+STAMP_SOURCE_SQL = LANDED_RECORDS + """
+SELECT file_id, line_no, to_json(map_from_entries(
+    CASE WHEN list_contains(list_transform(record, lambda p: p.k), 'source')
+         THEN list_transform(record, lambda p: CASE WHEN p.k = 'source' THEN {'k': 'source', 'v': source} ELSE p END)
+         ELSE list_append(record, {'k': 'source', 'v': source}) END))::VARCHAR AS row
+FROM keyed WHERE record IS NOT NULL
+"""
+
+FROM_PAYLOAD_SQL = LANDED_RECORDS + """
+SELECT file_id, line_no, unnest(range(1, len(record) + 1))::INTEGER AS position,
+       unnest(list_transform(record, lambda p: p.k)) AS name, unnest(list_transform(record, lambda p: p.v)) AS value,
+       NULL::VARCHAR AS failure_reason
+FROM keyed WHERE record IS NOT NULL
+"""
+
+FINGERPRINT_EXCLUDING_COLUMNS_SQL = LANDED_RECORDS + """
+SELECT file_id, line_no,
+       md5(to_json(map_from_entries(list_filter(record, lambda p: p.k NOT IN ('notes', 'source', 'status'))))::VARCHAR) AS dedup_key
+FROM keyed WHERE record IS NOT NULL
+"""
+
+SOURCE_OVERRIDES_SQL = LANDED_RECORDS + """
+SELECT file_id, line_no, list_filter(record, lambda p: p.k = 'source')[1].v AS original, source AS stamped
+FROM keyed WHERE record IS NOT NULL AND list_contains(list_transform(record, lambda p: p.k), 'source')
+"""
+
+REPEATED_RECORDS_TOP_SQL = LANDED_RECORDS + """
+SELECT feed_name, rank::INTEGER, dedup_key, copies, files FROM (
+  SELECT feed_name, dedup_key, count(*) AS copies, count(DISTINCT file_id) AS files,
+         row_number() OVER (PARTITION BY feed_name ORDER BY count(*) DESC, dedup_key) AS rank
+  FROM keyed WHERE record IS NOT NULL GROUP BY feed_name, dedup_key
+) WHERE rank <= 20
+"""
+
+RECORD_FIRST_SEEN_SQL = LANDED_RECORDS + SESSION_SURVIVORS + """
+SELECT feed_name, dedup_key,
+       arg_min(file_id, (t, object_path, generation, line_no)) AS first_file_id,
+       arg_min(line_no, (t, object_path, generation, line_no)) AS first_line_no,
+       min(t) AS first_seen, count(*) AS copies, count(DISTINCT file_id) AS files
+FROM copies GROUP BY feed_name, dedup_key
+"""
+
+FILE_DIALECT_PROFILE_SQL = """
+SELECT file_id, list_sort(list_distinct(list(line_end))) AS line_ends,
+       coalesce(bool_or(line_no = 1 AND starts_with(hex(raw), 'EFBBBF')), false) AS has_bom,
+       arg_max_null(line_end, line_no) IS NOT NULL AS final_newline,
+       count(*) FILTER (WHERE octet_length(raw) = 0) AS blank_lines,
+       count(*) FILTER (WHERE try(decode(raw)) IS NULL) AS invalid_utf8_lines,
+       max(octet_length(raw)) AS max_line_bytes
+FROM file_lines WHERE file_id IN (SELECT file_id FROM landed_files) GROUP BY file_id
+"""
+
+FIELD_COUNT_PROFILE_SQL = LANDED_RECORDS + """
+SELECT file_id, max(len(header))::INTEGER AS header_width,
+       count(*) FILTER (WHERE len(fields) < len(header)) AS short_lines,
+       count(*) FILTER (WHERE len(fields) = len(header)) AS exact_lines,
+       count(*) FILTER (WHERE len(fields) > len(header)) AS long_lines
+FROM scanned WHERE scan_failure IS NULL GROUP BY file_id
+"""
+
+UNORDERED_FINGERPRINT_DUPLICATES_SQL = LANDED_RECORDS + """,
+loose AS (
+  SELECT feed_name, dedup_key, md5(to_json(map_from_entries(list_transform(
+           list_sort(list_distinct(list_transform(record, lambda p: lower(p.k)))),
+           lambda n: {'k': n, 'v': list_filter(record, lambda p: lower(p.k) = n)[-1].v})))::VARCHAR) AS loose_key
+  FROM keyed WHERE record IS NOT NULL
+)
+SELECT feed_name, loose_key, count(DISTINCT dedup_key) AS dedup_keys, count(*) AS copies
+FROM loose GROUP BY feed_name, loose_key HAVING count(DISTINCT dedup_key) >= 2
+"""
+
+LATE_FILES_SQL = LANDED_RECORDS + """,
+flagged AS (
+  SELECT file_id,
+         coalesce(epoch_us(discovered_at) - epoch_us(created_at) > 600000000, false) AS delayed,
+         coalesce(epoch_us(created_at) - epoch_us(modified_at) > 86400000000, false) AS old_export,
+         list_contains(string_split(object_path, '/')[1:-2], 'backfill') AS backfill,
+         floor((epoch_us(discovered_at) - epoch_us(created_at)) / 1000000)::BIGINT AS delay_seconds
+  FROM objects
+)
+SELECT * FROM flagged WHERE delayed OR old_export OR backfill
+"""
+
+HEADER_VERSIONS_SQL = LANDED_RECORDS + """
+SELECT o.feed_name, h.htext AS header, count(*) AS files,
+       sum((SELECT count(*) FROM file_lines l WHERE l.file_id = o.file_id) - 1) AS data_lines,
+       min(o.created_at) AS first_created, max(o.created_at) AS last_created
+FROM objects o JOIN heads h USING (file_id) WHERE h.htext IS NOT NULL GROUP BY o.feed_name, h.htext
+"""
+
+INGESTION_LAG_SQL = LANDED_RECORDS + """
+SELECT feed_name, count(*) AS objects, count(*) FILTER (WHERE discovered_at IS NULL) AS undiscovered,
+       min((epoch_us(discovered_at) - epoch_us(created_at)) / 1e6) AS min_delay,
+       avg((epoch_us(discovered_at) - epoch_us(created_at)) / 1e6) AS avg_delay,
+       max((epoch_us(discovered_at) - epoch_us(created_at)) / 1e6) AS max_delay,
+       count(*) FILTER (WHERE (epoch_us(discovered_at) - epoch_us(created_at)) / 1e6 > 3600) AS over_hour
+FROM objects GROUP BY feed_name
+"""
+
+BACKLOG_FILES_SQL = LANDED_RECORDS + """
+SELECT file_id, object_path, created_at, CASE WHEN discovered_at IS NULL THEN 'undiscovered' ELSE 'pending' END AS status
+FROM objects
+WHERE NOT ends_with(object_path, '/')
+  AND (CASE WHEN contains(source, '.') THEN regexp_extract(source, '^(.*)\\.[^.]*$', 1) ELSE source END) || '.lock'
+      NOT IN (SELECT lock_name FROM lock_objects)
+"""
+
+ORPHAN_LOCKS_SQL = """
+SELECT lock_name, created_at, temporary_hold FROM lock_objects
+WHERE regexp_replace(lock_name, '\\.lock$', '') NOT IN (
+  SELECT CASE WHEN contains(n, '.') THEN regexp_extract(n, '^(.*)\\.[^.]*$', 1) ELSE n END
+  FROM (SELECT regexp_extract(object_path, '[^/]*$') AS n FROM landed_files WHERE NOT ends_with(object_path, '/'))
+)
+"""
+
+STEM_COLLISIONS_SQL = LANDED_RECORDS + ADMISSION + """
+SELECT stem, count(*) AS objects, list_sort(list_distinct(list(object_path))) AS paths,
+       max(CASE WHEN decision = 'admitted' THEN file_id END) AS loaded_file_id
+FROM decided GROUP BY stem HAVING count(*) >= 2
+"""
+
+REWRITTEN_OBJECTS_SQL = LANDED_RECORDS + ADMISSION + """
+SELECT object_path, count(*) AS versions, min(generation) AS first_generation, max(generation) AS last_generation,
+       (SELECT max(d.generation) FROM decided d WHERE d.object_path = f.object_path AND d.decision = 'admitted') AS loaded_generation
+FROM landed_files f GROUP BY object_path HAVING count(*) >= 2
+"""
+
+EMPTY_OBJECTS_SQL = LANDED_RECORDS + """
+SELECT file_id, object_path,
+       CASE WHEN ends_with(object_path, '/') THEN 'folder'
+            WHEN (SELECT count(*) FROM file_lines l WHERE l.file_id = o.file_id) = 0 THEN 'empty'
+            ELSE 'header_only' END AS kind
+FROM objects o WHERE (SELECT count(*) FROM file_lines l WHERE l.file_id = o.file_id) <= 1
+"""
+
+POLL_BATCHES_SQL = LANDED_RECORDS + """
+SELECT discovered_at AS poll, count(*) AS objects, count(DISTINCT feed_name) AS feeds,
+       sum((SELECT count(*) FROM file_lines l WHERE l.file_id = o.file_id)) AS lines, sum(size_bytes) AS bytes
+FROM objects o WHERE discovered_at IS NOT NULL GROUP BY discovered_at
+"""
+
+LARGEST_FILES_SQL = """
+SELECT rank::INTEGER, file_id, object_path, lines FROM (
+  SELECT l.file_id, f.object_path, count(*) AS lines, row_number() OVER (ORDER BY count(*) DESC, l.file_id) AS rank
+  FROM file_lines l JOIN landed_files f USING (file_id) GROUP BY l.file_id, f.object_path
+) WHERE rank <= 10
+"""
+
+SESSION_STATS_SQL = LANDED_RECORDS + SESSION_SURVIVORS + """,
+numbered AS (
+  SELECT *, sum(CASE WHEN prev_t IS NULL OR epoch_us(t) - epoch_us(prev_t) >= gap_seconds * 1000000 THEN 1 ELSE 0 END)
+           OVER (PARTITION BY feed_name, dedup_key ORDER BY t, object_path, generation, line_no
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+  FROM ordered
+),
+per_session AS (
+  SELECT feed_name, dedup_key, session_no, count(*) AS copies,
+         floor((epoch_us(max(t)) - epoch_us(min(t))) / 1000000)::BIGINT AS span
+  FROM numbered GROUP BY ALL
+)
+SELECT feed_name, count(DISTINCT dedup_key) AS keys, count(*) AS sessions,
+       count(*) FILTER (WHERE copies > 1) AS multi_copy_sessions, max(copies) AS max_copies, max(span) AS max_span_seconds
+FROM per_session GROUP BY feed_name
+"""
+
+DEDUP_GAP_SWEEP_SQL = LANDED_RECORDS + SESSION_SURVIVORS + """
+SELECT feed_name, g AS gap_seconds, count(*) AS copies,
+       count(*) FILTER (WHERE prev_t IS NULL OR epoch_us(t) - epoch_us(prev_t) >= g * 1000000) AS survivors,
+       count(*) - count(*) FILTER (WHERE prev_t IS NULL OR epoch_us(t) - epoch_us(prev_t) >= g * 1000000) AS suppressed
+FROM ordered, (SELECT unnest([10, 3600, 86400])::BIGINT AS g) GROUP BY feed_name, g
+"""
+
+DUPLICATE_RATE_BY_FEED_SQL = LANDED_RECORDS + SESSION_SURVIVORS + """
+SELECT feed_name, CAST(t AS DATE) AS day, count(*) AS copies, count(DISTINCT dedup_key) AS distinct_keys,
+       count(*) FILTER (WHERE prev_t IS NULL OR epoch_us(t) - epoch_us(prev_t) >= gap_seconds * 1000000) AS survivors,
+       count(*) - count(*) FILTER (WHERE prev_t IS NULL OR epoch_us(t) - epoch_us(prev_t) >= gap_seconds * 1000000) AS suppressed
+FROM ordered GROUP BY feed_name, CAST(t AS DATE)
+"""
+
+# Refused survivors in dead-letter form. Malformed lines are left out: DuckDB
+# replaces invalid bytes with '?', not U+FFFD; tests check that part against
+# Python's decoder instead.
+REFUSED_DEAD_LETTERS_SQL = LANDED_RECORDS + SESSION_SURVIVORS + CHECKED.replace("{survivor_table}", "survivors") + """
+SELECT file_id, line_no, dead_letter_table AS table_name, to_json(map_from_entries(srow))::VARCHAR AS table_row, reason AS failure_reason
+FROM checked WHERE reason IS NOT NULL
+"""
+
+SQL_BY_JOB.update({
+    "bind_header": BIND_HEADER_SQL,
+    "stamp_source": STAMP_SOURCE_SQL,
+    "from_payload": FROM_PAYLOAD_SQL,
+    "fingerprint_excluding_columns": FINGERPRINT_EXCLUDING_COLUMNS_SQL,
+    "source_overrides": SOURCE_OVERRIDES_SQL,
+    "repeated_records_top": REPEATED_RECORDS_TOP_SQL,
+    "record_first_seen": RECORD_FIRST_SEEN_SQL,
+    "file_dialect_profile": FILE_DIALECT_PROFILE_SQL,
+    "field_count_profile": FIELD_COUNT_PROFILE_SQL,
+    "unordered_fingerprint_duplicates": UNORDERED_FINGERPRINT_DUPLICATES_SQL,
+    "late_files": LATE_FILES_SQL,
+    "header_versions": HEADER_VERSIONS_SQL,
+    "ingestion_lag": INGESTION_LAG_SQL,
+    "backlog_files": BACKLOG_FILES_SQL,
+    "orphan_locks": ORPHAN_LOCKS_SQL,
+    "stem_collisions": STEM_COLLISIONS_SQL,
+    "rewritten_objects": REWRITTEN_OBJECTS_SQL,
+    "empty_objects": EMPTY_OBJECTS_SQL,
+    "poll_batches": POLL_BATCHES_SQL,
+    "largest_files": LARGEST_FILES_SQL,
+    "session_stats": SESSION_STATS_SQL,
+    "dedup_gap_sweep": DEDUP_GAP_SWEEP_SQL,
+    "duplicate_rate_by_feed": DUPLICATE_RATE_BY_FEED_SQL,
+})

@@ -5,8 +5,10 @@ import os
 import pytest
 
 from compare import diff, duckdb_rows, spark_rows
-from driftload.plans import dedup, loading, records
-from driftload.plans.equivalent_sql import SQL_BY_JOB
+from pyspark.sql import functions as F
+
+from driftload.plans import dedup, loading, profiles, records
+from driftload.plans.equivalent_sql import REFUSED_DEAD_LETTERS_SQL, SQL_BY_JOB
 
 JOBS = {
     "header_scan": records.header_scan,
@@ -20,7 +22,32 @@ JOBS = {
     "record_locks": loading.record_locks,
     "reject_split": loading.reject_split,
     "ingest_batch": loading.ingest_batch,
+    "bind_header": records.bind_header,
+    "stamp_source": records.stamp_source,
+    "from_payload": records.from_payload,
+    "fingerprint_excluding_columns": records.fingerprint_excluding_columns,
+    "source_overrides": records.source_overrides,
+    "repeated_records_top": records.repeated_records_top,
+    "record_first_seen": records.record_first_seen,
+    "unordered_fingerprint_duplicates": records.unordered_fingerprint_duplicates,
+    "file_dialect_profile": profiles.file_dialect_profile,
+    "field_count_profile": profiles.field_count_profile,
+    "late_files": profiles.late_files,
+    "header_versions": profiles.header_versions,
+    "ingestion_lag": profiles.ingestion_lag,
+    "empty_objects": profiles.empty_objects,
+    "poll_batches": profiles.poll_batches,
+    "largest_files": profiles.largest_files,
+    "backlog_files": loading.backlog_files,
+    "orphan_locks": loading.orphan_locks,
+    "stem_collisions": loading.stem_collisions,
+    "rewritten_objects": loading.rewritten_objects,
+    "session_stats": dedup.session_stats,
+    "dedup_gap_sweep": dedup.dedup_gap_sweep,
+    "duplicate_rate_by_feed": dedup.duplicate_rate_by_feed,
 }
+# Statements that return no rows on some tables (e.g. no look-alike records).
+MAY_BE_EMPTY = {"unordered_fingerprint_duplicates", "orphan_locks", "rewritten_objects", "late_files"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -28,5 +55,12 @@ JOBS = {
 def test_job_matches_sql(spark, data_root, folder, job):
     data_dir = os.path.join(data_root, folder)
     expected = duckdb_rows(SQL_BY_JOB[job], data_dir)
-    assert expected, "the statement should return rows on these tables"
+    assert expected or job in MAY_BE_EMPTY, "the statement should return rows on these tables"
     assert diff(expected, spark_rows(JOBS[job](spark, data_dir))) == ""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refused_dead_letters_match_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    refused = loading.dead_letter_format(spark, data_dir).where(~F.col("failure_reason").isin("short_row", "invalid_utf8"))
+    assert diff(duckdb_rows(REFUSED_DEAD_LETTERS_SQL, data_dir), spark_rows(refused)) == ""

@@ -115,3 +115,14 @@ def test_glob_matches_segments(spark):
 
     got = {(r.feed_name, r.object_path) for r in feed_objects(landing).collect()}
     assert got == {("deep", "in/x/y/a.csv"), ("flat", "flat/b.csv")}
+
+
+@pytest.mark.parametrize(
+    "raw",
+    [b"ab\xffcd", b"\xc3", b"x\xe2\x82", b"\xf0\x9f\x98", b"\xed\xa0\x80z", b"\xc0\xafq", b"ok \xc3\xa9"],
+)
+def test_malformed_line_text_replaces_invalid_bytes(spark, raw):
+    # Invalid byte sequences made up for the test.
+    df = spark.createDataFrame([(bytearray(raw), "f.csv")], "raw binary, source string")
+    got = df.select(records.malformed_line_row(F.col("raw"), F.col("source"))).first()[0]
+    assert json.loads(got) == {"line": raw.decode("utf-8", errors="replace"), "source": "f.csv"}
