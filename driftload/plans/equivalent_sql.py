@@ -447,3 +447,156 @@ SQL_BY_JOB.update({
     "dedup_gap_sweep": DEDUP_GAP_SWEEP_SQL,
     "duplicate_rate_by_feed": DUPLICATE_RATE_BY_FEED_SQL,
 })
+
+# The batch ingest's own chain, ending in ``checked`` (survivors of admitted
+# objects, validated) and ``admitted_keyed`` (every data line of them).
+INGEST_CHAIN = INGEST_BATCH_SQL[: INGEST_BATCH_SQL.index("SELECT file_id, line_no, CASE WHEN reason IS NULL")]
+
+PER_ADMITTED_FILE = """,
+per_file AS (
+  SELECT d.file_id, d.object_path, d.feed_name, d.discovered_at,
+    (SELECT count(*) FROM admitted_keyed k WHERE k.file_id = d.file_id) AS data_lines,
+    (SELECT count(*) FROM admitted_keyed k WHERE k.file_id = d.file_id AND k.failure_reason IS NOT NULL) AS malformed,
+    (SELECT count(*) FROM copies c WHERE c.file_id = d.file_id) - (SELECT count(*) FROM survivors s WHERE s.file_id = d.file_id) AS suppressed,
+    (SELECT count(*) FROM checked c WHERE c.file_id = d.file_id AND c.reason IS NULL) AS accepted,
+    (SELECT count(*) FROM checked c WHERE c.file_id = d.file_id AND c.reason IS NOT NULL) AS rejected
+  FROM decided d WHERE d.decision = 'admitted'
+)
+"""
+
+FILE_RECONCILIATION_SQL = INGEST_CHAIN + PER_ADMITTED_FILE + """
+SELECT file_id, object_path, data_lines, malformed, suppressed, accepted, rejected FROM per_file
+"""
+
+DAILY_LOAD_SUMMARY_SQL = INGEST_CHAIN + PER_ADMITTED_FILE + """
+SELECT feed_name, CAST(discovered_at AS DATE) AS day, count(*) AS files, sum(accepted) AS accepted,
+       sum(rejected + malformed) AS rejected, sum(suppressed) AS suppressed
+FROM per_file GROUP BY feed_name, CAST(discovered_at AS DATE)
+"""
+
+TAP_COUNTS_SQL = INGEST_CHAIN + PER_ADMITTED_FILE + """
+SELECT feed_name, sum(data_lines) AS lines_read, sum(malformed) AS malformed, sum(suppressed) AS suppressed,
+       sum(accepted) AS accepted, sum(rejected) AS rejected
+FROM per_file GROUP BY feed_name
+"""
+
+DEAD_LETTER_SUMMARY_SQL = INGEST_CHAIN + """,
+dead AS (
+  SELECT dead_letter_table AS table_name, reason, t AS discovered_at, file_id FROM checked WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT dead_letter_table, failure_reason, discovered_at, file_id FROM admitted_keyed WHERE failure_reason IS NOT NULL
+)
+SELECT table_name, split_part(reason, ':', 1) AS reason, CAST(discovered_at AS DATE) AS day,
+       count(*) AS rows, count(DISTINCT file_id) AS files
+FROM dead GROUP BY ALL
+"""
+
+RECORD_LINEAGE_SQL = INGEST_CHAIN + """
+SELECT c.file_id, c.line_no, c.dedup_key,
+       (SELECT list_sort(list(DISTINCT k.file_id)) FROM keyed k
+        WHERE k.record IS NOT NULL AND k.feed_name = c.feed_name AND k.dedup_key = c.dedup_key) AS carried_by
+FROM checked c WHERE c.reason IS NULL
+"""
+
+STAMPED_SURVIVORS = LANDED_RECORDS + SESSION_SURVIVORS + CHECKED.replace("{survivor_table}", "survivors")
+
+COLUMN_PROFILE_SQL = STAMPED_SURVIVORS + """,
+pairs AS (
+  SELECT feed_name, lower(p.k) AS lname, p.v AS v FROM (SELECT feed_name, unnest(srow) AS p FROM stamped)
+),
+columns AS (SELECT DISTINCT ON (table_name, ordinal) table_name, column_name FROM target_columns)
+SELECT f.feed_name, c.column_name, count(p.v) AS present, count(*) FILTER (WHERE p.v = '') AS empty,
+       count(DISTINCT p.v) AS distinct_values, max(length(p.v))::INTEGER AS max_chars
+FROM feeds f JOIN columns c ON c.table_name = f.output_table
+LEFT JOIN pairs p ON p.feed_name = f.feed_name AND p.lname = lower(c.column_name)
+GROUP BY f.feed_name, c.column_name
+"""
+
+TYPED_CAST_FAILURES_SQL = STAMPED_SURVIVORS + """,
+pairs AS (
+  SELECT output_table, p.k AS k, p.v AS v FROM (SELECT output_table, unnest(srow) AS p FROM stamped)
+),
+columns AS (SELECT DISTINCT ON (table_name, ordinal) table_name, column_name, upper(column_type) AS typ FROM target_columns)
+SELECT c.table_name, c.column_name, p.v AS value, count(*) AS rows
+FROM pairs p JOIN columns c ON c.table_name = p.output_table AND lower(c.column_name) = lower(p.k)
+WHERE c.typ <> 'STRING' AND NOT coalesce(
+  CASE WHEN c.typ IN ('INT64', 'INTEGER') THEN regexp_full_match(p.v, '[+-]?[0-9]+') AND TRY_CAST(p.v AS BIGINT) IS NOT NULL
+       WHEN c.typ IN ('FLOAT64', 'FLOAT', 'NUMERIC') THEN regexp_full_match(p.v, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+       WHEN c.typ IN ('BOOL', 'BOOLEAN') THEN lower(p.v) IN ('true', 'false')
+       WHEN c.typ = 'DATE' THEN regexp_full_match(p.v, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(p.v AS DATE) IS NOT NULL
+       WHEN c.typ = 'TIMESTAMP' THEN regexp_full_match(p.v, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?')
+            AND TRY_CAST(p.v AS TIMESTAMPTZ) IS NOT NULL
+       ELSE false END, false)
+GROUP BY c.table_name, c.column_name, p.v
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = LANDED_RECORDS + """,
+names AS (SELECT DISTINCT feed_name, output_table, file_id, unnest(header) AS hname FROM files WHERE header IS NOT NULL),
+sent AS (SELECT feed_name, output_table, hname, count(DISTINCT file_id) AS files FROM names GROUP BY ALL),
+columns AS (SELECT DISTINCT table_name, column_name FROM target_columns)
+SELECT s.feed_name, s.hname AS header_name,
+       coalesce((SELECT min(column_name) FROM columns c WHERE c.table_name = s.output_table AND c.column_name = s.hname),
+                (SELECT min(column_name) FROM columns c WHERE c.table_name = s.output_table AND lower(c.column_name) = lower(s.hname))) AS target_column,
+       CASE WHEN EXISTS (SELECT 1 FROM columns c WHERE c.table_name = s.output_table AND c.column_name = s.hname) THEN 'match'
+            WHEN EXISTS (SELECT 1 FROM columns c WHERE c.table_name = s.output_table AND lower(c.column_name) = lower(s.hname)) THEN 'case_only'
+            ELSE 'unknown' END AS status,
+       s.files
+FROM sent s
+UNION ALL
+SELECT f.feed_name, c.column_name, c.column_name, 'never_sent', 0
+FROM feeds f JOIN columns c ON c.table_name = f.output_table
+WHERE NOT EXISTS (SELECT 1 FROM sent s WHERE s.feed_name = f.feed_name AND lower(s.hname) = lower(c.column_name))
+"""
+
+SESSION_GROUPS_SQL = LANDED_RECORDS + SESSION_SURVIVORS + """,
+numbered AS (
+  SELECT *, sum(CASE WHEN prev_t IS NULL OR epoch_us(t) - epoch_us(prev_t) >= gap_seconds * 1000000 THEN 1 ELSE 0 END)
+           OVER (PARTITION BY feed_name, dedup_key ORDER BY t, object_path, generation, line_no
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+  FROM ordered
+)
+SELECT feed_name, dedup_key, min(t) AS session_start,
+       list({'file_id': file_id, 'line_no': line_no} ORDER BY t, object_path, generation, line_no) AS members
+FROM numbered GROUP BY feed_name, dedup_key, session_no
+"""
+
+FILE_ADMISSION_BY_PATH_SQL = LANDED_RECORDS + """
+SELECT file_id, object_path,
+       CASE WHEN row_number() OVER (PARTITION BY 'gs://' || bucket || '/' || object_path
+                                    ORDER BY discovered_at, object_path, generation) = 1
+            THEN 'admitted' ELSE 'path_taken' END AS decision
+FROM objects WHERE discovered_at IS NOT NULL AND NOT ends_with(object_path, '/')
+"""
+
+SQL_BY_JOB.update({
+    "file_reconciliation": FILE_RECONCILIATION_SQL,
+    "daily_load_summary": DAILY_LOAD_SUMMARY_SQL,
+    "tap_counts": TAP_COUNTS_SQL,
+    "dead_letter_summary": DEAD_LETTER_SUMMARY_SQL,
+    "record_lineage": RECORD_LINEAGE_SQL,
+    "column_profile": COLUMN_PROFILE_SQL,
+    "typed_cast_failures": TYPED_CAST_FAILURES_SQL,
+    "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
+    "session_groups": SESSION_GROUPS_SQL,
+    "file_admission_by_path": FILE_ADMISSION_BY_PATH_SQL,
+})
+
+# Stepwise rebuild: the batch rows, each with the poll of its object.
+BACKFILL_IN_POLL_ORDER_SQL = INGEST_CHAIN + """
+SELECT file_id, line_no, CASE WHEN reason IS NULL THEN output_table ELSE dead_letter_table END AS table_name,
+       reason AS failure_reason, t AS poll
+FROM checked
+UNION ALL
+SELECT file_id, line_no, dead_letter_table AS table_name, failure_reason, discovered_at AS poll
+FROM admitted_keyed WHERE failure_reason IS NOT NULL
+"""
+
+# The one-feed launch (payments): the batch rows of that feed's objects.
+INGEST_FEED_ENTRY_SQL = INGEST_CHAIN + """
+SELECT file_id, line_no, CASE WHEN reason IS NULL THEN output_table ELSE dead_letter_table END AS table_name,
+       reason AS failure_reason
+FROM checked WHERE feed_name = 'payments'
+UNION ALL
+SELECT file_id, line_no, dead_letter_table AS table_name, failure_reason
+FROM admitted_keyed WHERE failure_reason IS NOT NULL AND feed_name = 'payments'
+"""
