@@ -600,3 +600,69 @@ UNION ALL
 SELECT file_id, line_no, dead_letter_table AS table_name, failure_reason
 FROM admitted_keyed WHERE failure_reason IS NOT NULL AND feed_name = 'payments'
 """
+
+STRICT_INGEST_SQL = INGEST_CHAIN + """
+SELECT k.file_id, d.object_path, count(*) AS bad_lines, min(k.line_no) AS first_bad_line,
+       arg_min(k.failure_reason, k.line_no) AS failure_reason
+FROM admitted_keyed k JOIN decided d USING (file_id)
+WHERE k.failure_reason IS NOT NULL GROUP BY k.file_id, d.object_path
+"""
+
+# Accepted contacts rows, typed as the target's columns.
+APPEND_TARGET_SQL = STAMPED_SURVIVORS + """,
+accepted AS (
+  SELECT map_from_entries(list_transform(srow, lambda p: {'k': lower(p.k), 'v': p.v})) AS m
+  FROM checked WHERE reason IS NULL AND output_table = 'crm.contact_deltas'
+)
+SELECT m['source'] AS source, TRY_CAST(m['contact_id'] AS BIGINT) AS contact_id, m['full_name'] AS full_name,
+       m['email'] AS email, m['phone'] AS phone, m['city'] AS city, m['country_code'] AS country_code,
+       TRY_CAST(m['signup_date'] AS DATE) AS signup_date, lower(m['is_active']) = 'true' AS is_active, m['notes'] AS notes
+FROM accepted
+"""
+
+CREATE_TARGET_TABLES_SQL = """
+SELECT table_name, ordinal, column_name,
+       CASE upper(column_type) WHEN 'STRING' THEN 'STRING' WHEN 'INT64' THEN 'BIGINT' WHEN 'INTEGER' THEN 'BIGINT'
+            WHEN 'FLOAT64' THEN 'DOUBLE' WHEN 'FLOAT' THEN 'DOUBLE' WHEN 'NUMERIC' THEN 'DECIMAL(38,9)'
+            WHEN 'BOOL' THEN 'BOOLEAN' WHEN 'BOOLEAN' THEN 'BOOLEAN' WHEN 'DATE' THEN 'DATE'
+            WHEN 'TIMESTAMP' THEN 'TIMESTAMP' END AS data_type,
+       coalesce(upper(column_mode), 'NULLABLE') <> 'REQUIRED' AS nullable
+FROM (SELECT DISTINCT ON (table_name, ordinal) * FROM target_columns)
+UNION ALL
+SELECT DISTINCT dead_letter_table, 1, 'table_row', 'STRING', false FROM feed_options
+UNION ALL
+SELECT DISTINCT dead_letter_table, 2, 'failure_reason', 'STRING', false FROM feed_options
+"""
+
+DESCRIPTOR_CHECK_SQL = """
+WITH d AS (SELECT DISTINCT ON (table_name, ordinal) * FROM target_columns)
+SELECT table_name, ordinal, column_name, 'unknown_type' AS problem FROM d
+WHERE upper(column_type) NOT IN ('STRING', 'INT64', 'INTEGER', 'FLOAT64', 'FLOAT', 'NUMERIC', 'BOOL', 'BOOLEAN', 'DATE', 'TIMESTAMP')
+UNION ALL
+SELECT table_name, ordinal, column_name, 'bad_mode' FROM d
+WHERE column_mode IS NOT NULL AND upper(column_mode) NOT IN ('REQUIRED', 'NULLABLE')
+UNION ALL
+SELECT table_name, ordinal, column_name, 'duplicate_name' FROM (
+  SELECT *, row_number() OVER (PARTITION BY table_name, lower(column_name) ORDER BY ordinal) AS n FROM d) WHERE n > 1
+UNION ALL
+SELECT table_name, NULL::INTEGER, NULL, 'ordinal_gap' FROM d GROUP BY table_name
+HAVING min(ordinal) <> 1 OR max(ordinal) <> count(DISTINCT ordinal)
+"""
+
+RETRY_SAFE_WRITE_SQL = INGEST_BATCH_SQL.replace(
+    "SELECT file_id, line_no, CASE WHEN reason IS NULL",
+    ", written AS (SELECT file_id, line_no, CASE WHEN reason IS NULL", 1,
+) + """)
+SELECT t.table_name, count(w.table_name) AS rows
+FROM (SELECT output_table AS table_name FROM feed_options UNION SELECT dead_letter_table FROM feed_options) t
+LEFT JOIN written w ON w.table_name = t.table_name GROUP BY t.table_name
+"""
+
+SQL_BY_JOB.update({
+    "strict_ingest": STRICT_INGEST_SQL,
+    "append_target": APPEND_TARGET_SQL,
+    "create_target_tables": CREATE_TARGET_TABLES_SQL,
+    "descriptor_check": DESCRIPTOR_CHECK_SQL,
+    "retry_safe_write": RETRY_SAFE_WRITE_SQL,
+    "ingest_feed_entry": INGEST_FEED_ENTRY_SQL,
+})

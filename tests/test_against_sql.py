@@ -55,9 +55,15 @@ JOBS = {
     "typed_cast_failures": loading.typed_cast_failures,
     "schema_drift_report": profiles.schema_drift_report,
     "file_admission_by_path": loading.file_admission_by_path,
+    "strict_ingest": loading.strict_ingest,
+    "append_target": loading.append_target,
+    "create_target_tables": loading.create_target_tables,
+    "descriptor_check": loading.descriptor_check,
+    "retry_safe_write": loading.retry_safe_write,
+    "ingest_feed_entry": loading.ingest_feed_entry,
 }
 # Statements that return no rows on some tables (e.g. no look-alike records).
-MAY_BE_EMPTY = {"unordered_fingerprint_duplicates", "orphan_locks", "rewritten_objects", "late_files"}
+MAY_BE_EMPTY = {"unordered_fingerprint_duplicates", "orphan_locks", "rewritten_objects", "late_files", "descriptor_check"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
