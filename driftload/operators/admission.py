@@ -78,8 +78,6 @@ def admission(landing: Landing, extra_locks: DataFrame | None = None) -> DataFra
     return decide(candidate_objects(landing), held)
 
 
-def admitted_objects(landing: Landing) -> DataFrame:
-    return admission(landing).where(F.col("decision") == ADMITTED)
 
 
 def new_locks(decisions: DataFrame) -> DataFrame:

@@ -50,9 +50,6 @@ class Landing:
             locks=table("lock_objects"),
         )
 
-    def with_locks(self, locks: DataFrame) -> "Landing":
-        return replace(self, locks=locks)
-
     def only_feed(self, feed_name: str) -> "Landing":
         return replace(self, feeds=self.feeds.where(F.col("feed_name") == feed_name))
 
@@ -111,14 +108,6 @@ def feed_objects(landing: Landing) -> DataFrame:
     return matched.withColumn("source", text.file_name(F.col("object_path")))
 
 
-def object_lines(objects: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every line of the given objects, each carrying its object's columns.
-
-    The object side has one row per file and is far smaller than the lines, so
-    Spark broadcasts it when its estimated size allows and otherwise plans a
-    shuffle join whose skewed partitions (one huge snapshot file) AQE splits.
-    """
-    return lines.select("file_id", "line_no", "raw").join(objects, "file_id")
 
 
 def lines_per_object(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Session windows and session deduplication on made-up copy times."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from driftload.operators import sessions
 from landing_rows import at
