@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current.isDefined():
         return current.get()
     folder = spark.conf.get(CHECKPOINT_CONF, None)
+    if not folder and sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
+        folder = tempfile.mkdtemp(prefix="driftload-checkpoints-")  # one machine runs everything
     if not folder:
         raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
     sc.setCheckpointDir(folder)
@@ -28,10 +31,14 @@ def materialize(df: DataFrame, label: str = "frame") -> DataFrame:
     Used where one result feeds several writes, or where a write replaces a
     table its own plan read: the result is computed once in a single job,
     survives lost executors, and cuts the lineage back to the source tables.
+    The folder is deleted when the application ends: lazy results may read it
+    until then.
     """
     spark = df.sparkSession
     folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/driftload-{label}-{uuid.uuid4().hex}"
     df.write.parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)
 
 
