@@ -9,8 +9,9 @@ therefore indexed once for each choice of symbols to leave out, which finds
 *all* pairs within the distance, and each candidate is confirmed on full sets.
 
 Groups of copies never meet as all their pairs. Equal sets are one class.
-Within an index bucket every class is compared with one pivot, linked classes
-are merged, and only classes that are still apart are compared further.
+Within an index bucket every class is compared with one pivot. Two classes
+linked with the pivot are in one component already, so only the classes without
+that link are compared with the rest of the bucket.
 """
 
 from __future__ import annotations
@@ -26,11 +27,11 @@ from pyspark.sql import functions as F
 
 from driftload.llm.components import connected_components
 from driftload.llm.words import blocks, mixed, shingles
-from driftload.session import materialize
+from driftload.session import broadcast_if_few, materialize
 
-SYMBOLS, BITS, CHUNKS, LANES = 20, 14, 4, 4
+SYMBOLS, BITS, CHUNKS, LANES = 18, 20, 3, 3
 #: Share of pairs exactly at the similarity sought that the distance may leave out.
-MISSED = 5e-4
+MISSED = 2e-3
 SIGNATURE = [f"s{i}" for i in range(SYMBOLS // LANES)]
 _rng = np.random.default_rng(7)
 MULTIPLIERS = _rng.integers(1, 1 << 63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -96,7 +97,7 @@ def _profiler(width: int, masks: list[tuple[int, ...]]):
                 for i, mask in enumerate(masks):
                     key = np.full(block.rows, i, np.uint64)
                     for x in mask:
-                        key = (key << np.uint64(BITS)) | symbols[:, x]
+                        key = mixed(key) + symbols[:, x]
                     keys[:, i] = mixed(key)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -167,53 +168,40 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     # the index: one row for each class and key, without the keys that one class alone has
     entries = usable.join(classes.select(*identity, "rep"), identity).filter("doc_id = rep")
     entries = entries.select("rep", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).filter("low < high")
-    members = materialize(entries.join(shared.select("key"), "key").distinct(), "index")
-    sets = docs.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = materialize(sets.mapInArrow(_set_maker(width), "rep long, p0 long, p1 long, shingles array<long>"), "sets")
+    shared = entries.groupBy("key").agg(F.min("rep").alias("pivot"), F.max("rep").alias("high")).filter("pivot < high")
+    members = materialize(entries.join(shared.select("key", "pivot"), "key").distinct(), "index")
+    signed = classes.select("rep", F.struct("n_shingles", "p0", *SIGNATURE).alias("c"))
+    wanted = broadcast_if_few(materialize(members.select(F.col("rep").alias("doc_id")).distinct(), "wanted"))
+    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_set_maker(width), "rep long, p0 long, p1 long, shingles array<long>")
+    sets = materialize(sets, "sets")
+
+    def near():
+        """Whether the classes ca and cb can be similar enough by signature and size."""
+        small, large = F.least("ca.n_shingles", "cb.n_shingles"), F.greatest("ca.n_shingles", "cb.n_shingles")
+        return (_distance("ca", "cb") <= distance) & (small * 100 >= large * percent)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) within the distance whose full sets are similar enough."""
-        a, b = (classes.select(F.col("rep").alias(x), F.struct("n_shingles", "p0", "p1", *SIGNATURE).alias(f"c{x}")) for x in "ab")
-        near = pairs.join(a, "a").join(b, "b").filter(_distance("ca", "cb") <= distance)
-        near = near.filter(F.least("ca.n_shingles", "cb.n_shingles") * 100 >= F.greatest("ca.n_shingles", "cb.n_shingles") * percent)
-        near = near.select("a", "b", F.col("ca.p0").alias("pa"), F.col("cb.p0").alias("pb"))
+        """The pairs (a, ca, b, cb) whose full sets are similar enough."""
+        pairs = pairs.select("a", "b", F.col("ca.p0").alias("pa"), F.col("cb.p0").alias("pb")).distinct()
         for x in "ab":
             own = sets.select(F.col("rep").alias(x), F.col("p0").alias(f"p{x}"), F.col("shingles").alias(f"set_{x}"))
-            near = near.join(own, [x, f"p{x}"])
+            pairs = pairs.join(own, [x, f"p{x}"])
         common = F.size(F.array_intersect("set_a", "set_b"))
-        return near.filter(common * 100 >= (F.size("set_a") + F.size("set_b") - common) * percent).select("a", "b")
+        return pairs.filter(common * 100 >= (F.size("set_a") + F.size("set_b") - common) * percent).select("a", "b")
+
+    a, b = (signed.select(F.col("rep").alias(x), F.col("c").alias(f"c{x}")) for x in "ab")
+    star = members.filter("rep > pivot").select(F.col("pivot").alias("a"), F.col("rep").alias("b")).distinct()
+    star = materialize(confirmed(star.join(a, "a").join(b, "b").filter(near())), "star")
+    apart = members.filter("rep > pivot").join(star.select(F.col("a").alias("pivot"), F.col("b").alias("rep")), ["pivot", "rep"], "left_anti")
+    apart = apart.select("key", F.col("rep").alias("a")).join(a, "a")
+    others = members.filter("rep > pivot").select("key", F.col("rep").alias("b")).join(b, "b")
+    rest = confirmed(apart.join(others, "key").filter((F.col("a") != F.col("b")) & near()))
 
     # texts that share an id belong together
     by_id = usable.join(classes.select(*identity, "rep"), identity).select("doc_id", "rep")
-    spread = by_id.groupBy("doc_id").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).filter("low < high")
-    links = by_id.join(spread, "doc_id").select(F.col("rep").alias("a"), F.col("low").alias("b"))
-    links = materialize(links, "links")
-
-    roots = connected_components(links)
-    for attempt in range(8):
-        placed = members.join(roots.withColumnRenamed("node", "rep"), "rep", "left")
-        placed = placed.select("key", "rep", F.coalesce("root", "rep").alias("part"))
-        # one pivot for each key, another one in each round
-        turn = F.xxhash64(F.lit(attempt), "rep") if attempt else F.col("rep")
-        split = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min_by("rep", turn).alias("pivot"), F.min_by("part", turn).alias("main"), F.count("*").alias("n"))
-        split = split.filter("low < high").select("key", "pivot", "main", "n")
-        open_ = materialize(placed.join(split, "key"), "open")
-        apart, work = open_.filter("part <> main").agg(F.count("*"), F.sum("n")).first()
-        if not apart:
-            break
-        last = attempt and work <= 32 * apart or attempt == 7
-        left = open_.filter("part <> main").select("key", F.col("rep").alias("a"), F.col("part").alias("pa"), "main")
-        if last:  # all that are still apart: each class outside the pivot's part with every class of another part
-            right = open_.select("key", F.col("rep").alias("b"), F.col("part").alias("pb"))
-            pairs = left.join(right, "key").filter("pa <> pb AND (pb = main OR a < b)")
-        else:
-            pairs = open_.filter("part <> main").select(F.col("rep").alias("a"), F.col("pivot").alias("b"))
-        found = confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        links = materialize(links.unionByName(found), "links")
-        roots = connected_components(links)
-        if last:
-            break
+    spread = by_id.groupBy("doc_id").agg(F.min("rep").alias("a"), F.max("rep").alias("b"), F.collect_set("rep").alias("reps"))
+    one = spread.filter("a < b").select("a", F.explode("reps").alias("b"))
+    roots = connected_components(star.unionByName(rest).unionByName(one))
 
     placed = classes.select(*identity, "rep").join(roots.withColumnRenamed("node", "rep"), "rep", "left")
     placed = placed.select(*identity, F.coalesce("root", "rep").alias("component"))

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftload.llm import personal_data as personal
+from driftload.llm import secrets as secret_forms
 from driftload.llm.fair_mixing import mix_plan
 from driftload.llm.line_dedup import drop_repeated_lines
+from driftload.llm.main_text import extract_main_text
 from driftload.llm.near_duplicates import near_duplicates
+from driftload.llm.personal_data import personal_data
+from driftload.llm.secrets import secrets
+from driftload.llm.spans import count_of, joined
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +35,22 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 3, 1, 2 in turn."""
     plan = mix_plan(_table(spark, folder, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, counted by kind."""
+    found = personal_data(_table(spark, folder, "documents"))
+    kinds = personal.BASE_KINDS
+    return found.select("doc_id", *(count_of(k).alias(f"n_{k}") for k in kinds), F.sha2(joined(kinds), 256).alias("base_sha256"), joined().alias("spans"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, counted by kind."""
+    found = secrets(_table(spark, folder, "documents"))
+    kinds = secret_forms.BASE_KINDS
+    return found.select("doc_id", *(count_of(k).alias(f"n_{k}") for k in kinds), F.sha2(joined(kinds), 256).alias("base_sha256"), joined().alias("spans"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of each web page."""
+    return extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
