@@ -70,3 +70,13 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     limit = int(df.sparkSession.conf.get(BROADCAST_CONF, str(DEFAULT_BROADCAST_BYTES)))
     size = stored_bytes(df)
     return F.broadcast(df) if size is not None and size <= limit else df
+
+
+def broadcast_if_few(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """Hint a broadcast of a narrow frame of ids while it has at most ``rows`` rows; beyond, Spark plans a shuffle join.
+
+    ``df`` should be materialized: it is counted here.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= rows else df
