@@ -97,9 +97,9 @@ def mix_plan(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: float =
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that the mix takes, with ``copies``, the number of times it takes each.
 
-    Options are those of ``mix_plan``. Rows equal in id and text are taken equally often.
+    Options are those of ``mix_plan``. Texts without words give nothing and are left out. Rows equal in id and text are taken equally often.
     """
-    plan = mix_plan(docs, **options).filter("copies > 0")
+    plan = mix_plan(docs, **options).filter("copies > 0 AND size > 0")
     plan = plan.groupBy("doc_id", "text_id").agg(F.max("copies").alias("_copies"))
     plan = materialize(plan.select(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_text_id"), "_copies"), "plan")
     same = docs["doc_id"].eqNullSafe(plan["_doc_id"]) & (F.xxhash64(docs["text"]) == plan["_text_id"])

@@ -34,7 +34,7 @@ ANCHORS = {
     **{digit: "digit" for digit in "0123456789"}, "@": "at", "+": "plus", "://": "scheme",
     "IBAN": "account", "Iban": "account", "iban": "account", "SSN": "ssn", "ssn": "ssn", "Social Security": "ssn", "social security": "ssn",
     " Street": "street", " Avenue": "street", " Road": "street", " Boulevard": "street", " Lane": "street",
-}
+}
 
 
 def passes_luhn(digits: str) -> bool:

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from driftload.llm import personal_data as personal
 from driftload.llm import secrets as secret_forms
+from driftload.llm.attention_quality import quality_scores
+from driftload.llm.decontamination import leaked_passages
 from driftload.llm.fair_mixing import mix_plan
 from driftload.llm.line_dedup import drop_repeated_lines
 from driftload.llm.main_text import extract_main_text
 from driftload.llm.near_duplicates import near_duplicates
+from driftload.llm.outlier_rules import judged_documents
 from driftload.llm.personal_data import personal_data
 from driftload.llm.secrets import secrets
 from driftload.llm.spans import count_of, joined
+from driftload.llm.toxicity import toxicity_scores
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +58,27 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of each web page."""
     return extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learned from a part of the labelled ones."""
+    scores = quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def outlier_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each document, and whether it looks like the others of its language and source."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged_documents(_table(spark, folder, "documents")).select("doc_id", *counts, "base_failed", "kept")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from a part of the labelled ones."""
+    scores = toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items, whole or paraphrased."""
+    found = leaked_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "item_id", "overlap")
