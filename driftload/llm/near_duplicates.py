@@ -8,10 +8,12 @@ pair within that distance differs in few symbols of some chunk. Every chunk is
 therefore indexed once for each choice of symbols to leave out, which finds
 *all* pairs within the distance, and each candidate is confirmed on full sets.
 
-Groups of copies never meet as all their pairs. Equal sets are one class.
-Within an index bucket every class is compared with one pivot. Two classes
-linked with the pivot are in one component already, so only the classes without
-that link are compared with the rest of the bucket.
+Groups of copies never meet as all their pairs. Equal sets are one class. Within
+an index bucket every class is compared with one pivot, the class that has most
+in common with the others; two classes linked with it need no link of their own.
+The others, say heavily edited copies, meet only where they can still be similar
+enough: with their shingles ordered from rare to frequent, two similar sets share
+one near the beginning, and its places bound how much the sets have in common.
 """
 
 from __future__ import annotations
@@ -135,6 +137,43 @@ def _set_maker(width: int):
     return sets_of
 
 
+#: Counters of shingle frequencies. More shingles share counters, which makes the order less sharp but no result wrong.
+COUNTERS = 1 << 18
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        tokens = batch.column("shingles").flatten().to_numpy()
+        total += np.bincount(tokens & (COUNTERS - 1), minlength=COUNTERS)
+    seen = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], names=["counter", "n"])
+
+
+def _rare_shingles(frequency: np.ndarray, percent: int):
+    """The rarest shingles of each set: as many as a similar set can lack, and one more.
+
+    ``short`` marks those that are enough for the smaller set of a pair.
+    """
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [[], [], [], [], []]
+            for rep, print_, tokens in zip(*(batch.column(c) for c in ("rep", "p0", "shingles"))):
+                x = tokens.values.to_numpy()
+                n = len(x)
+                reach = n * (100 - percent) // 100 + 1
+                first = np.lexsort((x, frequency[x & (COUNTERS - 1)]))[:reach]
+                place = np.arange(1, len(first) + 1)
+                for column, values in zip(out, (np.full(len(first), rep.as_py()), np.full(len(first), print_.as_py()), x[first], place, place <= n * (100 - percent) // (100 + percent) + 1)):
+                    column.append(values)
+            kinds = (np.int64, np.int64, np.int64, np.int32, bool)
+            columns = [pa.array(np.concatenate([*c, np.zeros(0, k)]).astype(k)) for c, k in zip(out, kinds)]
+            yield pa.RecordBatch.from_arrays(columns, names=["rep", "p0", "token", "place", "short"])
+
+    return rare
+
+
 def _distance(a: str, b: str):
     """Number of symbols in which two signatures differ: lanes that are not zero after XOR."""
     ones = sum(((1 << BITS) - 1) << ((BITS + 1) * j) for j in range(LANES))
@@ -168,8 +207,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     # the index: one row for each class and key, without the keys that one class alone has
     entries = usable.join(classes.select(*identity, "rep"), identity).filter("doc_id = rep")
     entries = entries.select("rep", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.min("rep").alias("pivot"), F.max("rep").alias("high")).filter("pivot < high")
-    members = materialize(entries.join(shared.select("key", "pivot"), "key").distinct(), "index")
+    shared = entries.groupBy("key").agg(F.min("rep").alias("low"), F.max("rep").alias("high"), F.count("*").alias("n")).filter("low < high")
+    members = materialize(entries.join(shared.select("key", "n"), "key").distinct(), "index")
+    company = members.groupBy("rep").agg(F.sum("n").alias("company"))
+    order = F.struct(-F.col("company"), "rep")
+    pivots = members.join(company, "rep").groupBy("key").agg(F.min_by("rep", order).alias("pivot"))
     signed = classes.select("rep", F.struct("n_shingles", "p0", *SIGNATURE).alias("c"))
     wanted = broadcast_if_few(materialize(members.select(F.col("rep").alias("doc_id")).distinct(), "wanted"))
     sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_set_maker(width), "rep long, p0 long, p1 long, shingles array<long>")
@@ -190,18 +232,32 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
         return pairs.filter(common * 100 >= (F.size("set_a") + F.size("set_b") - common) * percent).select("a", "b")
 
     a, b = (signed.select(F.col("rep").alias(x), F.col("c").alias(f"c{x}")) for x in "ab")
-    star = members.filter("rep > pivot").select(F.col("pivot").alias("a"), F.col("rep").alias("b")).distinct()
-    star = materialize(confirmed(star.join(a, "a").join(b, "b").filter(near())), "star")
-    apart = members.filter("rep > pivot").join(star.select(F.col("a").alias("pivot"), F.col("b").alias("rep")), ["pivot", "rep"], "left_anti")
-    apart = apart.select("key", F.col("rep").alias("a")).join(a, "a")
-    others = members.filter("rep > pivot").select("key", F.col("rep").alias("b")).join(b, "b")
-    rest = confirmed(apart.join(others, "key").filter((F.col("a") != F.col("b")) & near()))
+    star = members.join(pivots, "key").filter("rep <> pivot")
+    star = star.select(F.least("pivot", "rep").alias("a"), F.greatest("pivot", "rep").alias("b"), "pivot").distinct()
+    star = materialize(confirmed(star.join(a, "a").join(b, "b").filter(near())).join(star, ["a", "b"]), "star")
+
+    # classes without a common pivot
+    hubs = star.select(F.when(F.col("a") == F.col("pivot"), F.col("b")).otherwise(F.col("a")).alias("rep"), "pivot")
+    hubs = hubs.unionByName(star.select(F.col("pivot").alias("rep"), "pivot")).groupBy("rep").agg(F.min("pivot").alias("hub"))
+    frequency = np.zeros(COUNTERS, np.int64)
+    for r in sets.mapInArrow(_count_shingles, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).collect():
+        frequency[r.counter] = r.n
+    rare = sets.mapInArrow(_rare_shingles(frequency, percent), "rep long, p0 long, token long, place int, short boolean")
+    rare = rare.join(hubs, "rep", "left").join(classes.select("rep", "p0", F.col("n_shingles").alias("size")), ["rep", "p0"])
+    rare = materialize(rare.select("token", "place", "short", "size", "rep", F.coalesce("hub", "rep").alias("hub")), "rare")
+    x, y = rare.filter("short").alias("x"), rare.alias("y")
+    bound = (F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) + 1) * (100 + percent)
+    may_link = (F.col("x.hub") != F.col("y.hub")) & (F.col("x.rep") != F.col("y.rep")) & F.expr("x.size <= y.size")
+    may_link &= (F.col("x.size") * 100 >= F.col("y.size") * percent) & (bound >= (F.col("x.size") + F.col("y.size")) * percent)
+    rest = x.join(y, (F.col("x.token") == F.col("y.token")) & may_link)
+    rest = rest.select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
+    rest = confirmed(rest.join(a, "a").join(b, "b").filter(near()))
 
     # texts that share an id belong together
     by_id = usable.join(classes.select(*identity, "rep"), identity).select("doc_id", "rep")
     spread = by_id.groupBy("doc_id").agg(F.min("rep").alias("a"), F.max("rep").alias("b"), F.collect_set("rep").alias("reps"))
     one = spread.filter("a < b").select("a", F.explode("reps").alias("b"))
-    roots = connected_components(star.unionByName(rest).unionByName(one))
+    roots = connected_components(star.select("a", "b").unionByName(rest).unionByName(one))
 
     placed = classes.select(*identity, "rep").join(roots.withColumnRenamed("node", "rep"), "rep", "left")
     placed = placed.select(*identity, F.coalesce("root", "rep").alias("component"))

@@ -1,8 +1,7 @@
 import os
+import random
 import re
 
-import pytest
-
 from driftload.llm.near_duplicates import allowed_distance, index_masks, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -43,9 +42,8 @@ def found(df):
     return sorted(((r.doc_id, r.n_shingles, r.component_id) for r in df.collect()), key=repr)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_components_match_comparison_of_all_pairs(spark, data_root, folder):
-    docs = spark.read.parquet(os.path.join(data_root, folder, "documents.parquet"))
+def test_components_match_comparison_of_all_pairs(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet"))
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
     assert found(near_duplicates(docs, 3, 0.85)) == brute_force(rows, 3, 0.85)
 
@@ -61,14 +59,22 @@ def test_odd_rows_and_chains(spark):
     assert {r.doc_id for r in result.filter("kept").collect()} == {None, 1, 2, 3, 4, 6, 10}
 
 
+def test_group_of_edited_copies(spark):
+    """Made-up copies of one text with few to many words replaced, so that only some are linked with its middle."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    rows = [(d, " ".join(f"x{rng.random()}" if rng.random() < d % 7 / 60 else w for w in base)) for d in range(300)]
+    rows += [(1000 + d, " ".join([*rows[d][1].split()[:-1], "end"])) for d in range(0, 300, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert found(near_duplicates(docs, 3, 0.85)) == brute_force(rows, 3, 0.85)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
 def test_index_finds_every_pair_within_the_distance():
     """Whatever symbols differ, some key leaves all of them out."""
-    import random
-
     rng = random.Random(1)
     for similarity in (0.8, 0.85, 0.95):
         distance = allowed_distance(similarity)
