@@ -23,7 +23,7 @@ from driftload.llm.words import blocks
 from driftload.session import materialize
 
 PIECE_WORDS = 64
-RANK, EXTRA = 48, 8
+RANK, EXTRA = 32, 8
 #: Terms in more than this share of the documents say nothing about a passage.
 COMMON = 0.3
 
@@ -106,29 +106,32 @@ class Passages:
         return np.add.reduceat(dense[self.term] * self.value[:, None], self.edges[:-1]) if len(self.term) else np.zeros((0, dense.shape[1]), np.float32)
 
 
-def _vectors(codes: list[np.ndarray], idf: np.ndarray, width: int) -> Passages:
-    """The passages of each text that hold any telling term, ``width`` words long, each half over the next."""
+def _vectors(codes: list[np.ndarray], idf: np.ndarray, width: int, overlapping: bool = True) -> Passages:
+    """The passages of each text that hold any telling term: ``width`` words long and half over the next, or half as long and apart."""
     step = width // 2
-    sizes = np.array([len(c) for c in codes])
-    word = np.concatenate([*codes, np.zeros(0, np.int64)]).astype(np.int64)
-    doc = np.repeat(np.arange(len(codes)), sizes)
-    place = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    sizes = np.array([len(c) for c in codes], np.int64)
+    word = np.concatenate([*codes, np.zeros(0, np.uint16)])
     telling = np.flatnonzero(idf[word] > 0)
-    word, doc, half = word[telling], doc[telling], place[telling] // step
-    # each word lies in the passage that begins with its half, and in the one before
-    early = half > 0
-    word, doc, half = np.concatenate((word, word[early])), np.concatenate((doc, doc[early])), np.concatenate((half, half[early] - 1))
-    order = np.lexsort((word, half, doc))
-    word, doc, half = word[order], doc[order], half[order]
-    if not len(word):
-        return Passages(doc, half, np.zeros(1, np.int64), word, np.zeros(0, np.float32))
-    new_row = np.concatenate(([True], (doc[1:] != doc[:-1]) | (half[1:] != half[:-1])))
-    new = np.flatnonzero(new_row | np.concatenate(([True], word[1:] != word[:-1])))
-    value = idf[word[new]] * np.sqrt(np.diff(np.append(new, len(word))))
-    rows = np.flatnonzero(new_row[new])
-    norm = np.sqrt(np.add.reduceat(value**2, rows))
-    value = (value / np.repeat(norm, np.diff(np.append(rows, len(new))))).astype(np.float32)
-    return Passages(doc[new[rows]], half[new[rows]] * step, np.append(rows, len(new)), word[new], value)
+    word = word[telling].astype(np.int64)
+    halves = -(-sizes // step)
+    first = np.concatenate(([0], np.cumsum(halves)))
+    doc = np.repeat(np.arange(len(codes)), sizes)[telling]
+    half = (telling - (np.cumsum(sizes) - sizes)[doc]) // step
+    bits = max(1, int(len(idf)).bit_length())
+    key = (first[doc] + half) << bits | word
+    if overlapping:  # each word lies in the passage that begins with its half, and in the one before
+        key = np.concatenate((key, key[half > 0] - (1 << bits)))
+    key.sort()
+    if not len(key):
+        return Passages(key, key, np.zeros(1, np.int64), key, np.zeros(0, np.float32))
+    new = np.flatnonzero(np.diff(key, prepend=-1))
+    passage, term = key[new] >> bits, key[new] & ((1 << bits) - 1)
+    value = idf[term] * np.sqrt(np.diff(np.append(new, len(key)))).astype(np.float32)
+    rows = np.flatnonzero(np.diff(passage, prepend=-1))
+    norm = np.sqrt(np.add.reduceat(value * value, rows))
+    value /= np.repeat(norm, np.diff(np.append(rows, len(new))))
+    doc = np.searchsorted(first, passage[rows], "right") - 1
+    return Passages(doc, (passage[rows] - first[doc]) * step, np.append(rows, len(new)), term, value)
 
 
 def _batches_of_codes(batches: Iterator[pa.RecordBatch], kind, words: int = 1 << 18) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -147,7 +150,7 @@ def _products(kind, idf: np.ndarray, width: int, basis: np.ndarray):
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(basis.shape, np.float64)
         for _, codes in _batches_of_codes(batches, kind):
-            x = _vectors(codes, idf, width)
+            x = _vectors(codes, idf, width, overlapping=False)
             _add_products(total, x, basis)
         seen = np.flatnonzero(total.any(1))
         rows = pa.ListArray.from_arrays(pa.array(np.arange(len(seen) + 1, dtype=np.int32) * basis.shape[1]), pa.array(total[seen].ravel()))
@@ -161,7 +164,7 @@ def _add_products(total: np.ndarray, x: Passages, basis: np.ndarray) -> None:
         return
     y = x.times(basis)
     row = np.repeat(np.arange(len(y)), np.diff(x.edges))
-    order = np.argsort(x.term, kind="stable")
+    order = np.argsort(x.term.astype(np.uint16) if len(total) < 1 << 16 else x.term, kind="stable")
     first = np.flatnonzero(np.diff(x.term[order], prepend=-1))
     total[x.term[order[first]]] += np.add.reduceat(y[row[order]] * x.value[order, None], first)
 
@@ -186,25 +189,36 @@ def singular_vectors(encoded: DataFrame, kind, idf: np.ndarray, bench: Benchmark
     return basis[:, :RANK]
 
 
-def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence, with one bit for each element of ``a``."""
+def places(a: np.ndarray) -> dict[int, int]:
+    """For each element of a sequence, the bits of its places."""
     where: dict[int, int] = {}
     for i, x in enumerate(a.tolist()):
         where[x] = where.get(x, 0) | 1 << i
-    full = (1 << len(a)) - 1
+    return where
+
+
+def common_subsequence(where: dict[int, int], size: int, b: np.ndarray) -> int:
+    """Length of the longest common subsequence of ``b`` and the sequence of ``size`` elements with those ``places``."""
+    full = (1 << size) - 1
     row = full
     for x in b.tolist():
         if match := where.get(x):
             both = row & match
             row = (row + both | row - both) & full
-    return len(a) - row.bit_count()
+    return size - row.bit_count()
 
 
 def _searcher(kind, idf: np.ndarray, bench: Benchmark, basis: np.ndarray, cosine: float, copied: float, paraphrased: float):
     own = _vectors(bench.pieces, idf, bench.width)
-    latent = own.times(basis)
+    latent = np.zeros((len(bench.pieces), basis.shape[1]), np.float32)
+    np.add.at(latent, own.doc, own.times(basis))
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     # the answer: the most telling terms among the item's last third
+    where = [places(p) for p in bench.pieces]
+    length = np.array([len(p) for p in bench.pieces])
+    padded = np.zeros((len(length), length.max()), np.int64)
+    for words, p in zip(padded, bench.pieces):
+        words[: len(p)] = p
     answers = [set(sorted(p[-len(p) // 3 :].tolist(), key=lambda t: -idf[t])[:3]) for p in bench.pieces]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,13 +227,19 @@ def _searcher(kind, idf: np.ndarray, bench: Benchmark, basis: np.ndarray, cosine
             y = x.times(basis)
             near = (y @ latent.T) >= cosine * np.linalg.norm(y, axis=1, keepdims=True)
             best: dict[tuple[int, int], float] = {}
-            for row, q in zip(*np.nonzero(near)):
-                piece = int(own.doc[q])
+            held = np.zeros(len(idf), bool)
+            for row in np.flatnonzero(near.any(1)):
                 passage = codes[x.doc[row]][x.begin[row] : x.begin[row] + bench.width]
-                share = common_subsequence(bench.pieces[piece], passage) / len(bench.pieces[piece])
-                if share >= copied or share >= paraphrased and answers[piece] <= set(passage.tolist()):
-                    key = (int(x.doc[row]), bench.items[piece])
-                    best[key] = max(best.get(key, 0.0), share)
+                held[passage] = True
+                held[0] = False
+                some = np.flatnonzero(near[row])
+                # no subsequence is longer than the number of words that the passage holds at all
+                for q in some[held[padded[some]].sum(1) >= paraphrased * length[some]]:
+                    share = common_subsequence(where[q], int(length[q]), passage) / int(length[q])
+                    if share >= copied or share >= paraphrased and held[list(answers[q])].all():
+                        key = (int(x.doc[row]), bench.items[q])
+                        best[key] = max(best.get(key, 0.0), share)
+                held[passage] = False
             at = pa.array([doc for doc, _ in best], pa.int64())
             found = [batch.column(c).take(at) for c in ("doc_id", "text_id")]
             yield pa.RecordBatch.from_arrays([*found, pa.array([i for _, i in best], pa.int64()), pa.array(best.values(), pa.float64())], names=["doc_id", "text_id", "item_id", "overlap"])
