@@ -362,10 +362,8 @@ def run_commit(
 
     if on_malformed == "fail" and counts["malformed"]:
         bad = malformed_files(commit)
-        names = [r.object_path for r in bad.select("object_path").limit(20).collect()]
-        raise MalformedFilesError(
-            f"{counts['malformed']} malformed lines in admitted files, e.g. {', '.join(names)}", bad
-        )
+        names = [r.object_path for r in bad.select("object_path").orderBy("object_path").toLocalIterator()]
+        raise MalformedFilesError(f"{counts['malformed']} malformed lines in admitted files: {', '.join(names)}", bad)
 
     poll_commit = [F.concat(F.lit(commit_id + ".p"), F.unix_micros("discovered_at").cast("string")).alias(COMMIT)] if per_poll else []
 
@@ -375,13 +373,18 @@ def run_commit(
             on_write(table)
 
     for _, target, dead in setup.feeds:
+        # a retry may route no row to a table that the first attempt wrote to
+        for table in (target, dead):
+            if per_poll or not counts[f"rows:{table}"]:
+                wh.clear_commit(table, commit_id)
         if counts[f"rows:{target}"]:
             rows = routed.where((F.col("route") == ACCEPTED) & (F.col("table_name") == target))
             write(target, rows.select(*validate.target_row(F.col("stamped"), setup.schemas[target]), "discovered_at"))
         if counts[f"rows:{dead}"]:
             rows = routed.where(F.col("route").isin(REFUSED, MALFORMED) & (F.col("table_name") == dead))
             write(dead, rows.where(F.col("table_row").isNotNull()).select("table_row", "failure_reason", "discovered_at"))
-            log_dead_letters(routed, dead)
+    if any(counts[f"rows:{dead}"] for _, _, dead in setup.feeds):
+        log_dead_letters(routed)
     if keep_state:
         seen = routed.where(F.col("route") == SEEN).select("feed_name", "dedup_key", F.col("discovered_at").alias("seen_at"))
         write(RECENT_KEYS, seen.withColumn("discovered_at", F.col("seen_at")))
@@ -392,18 +395,16 @@ def run_commit(
     return commit
 
 
-def log_dead_letters(routed: DataFrame, dead_table: str, sample: int = 20) -> None:
-    """Log a bounded sample of a dead-letter table's rows from this commit."""
-    if not log.isEnabledFor(logging.INFO):
-        return
-    rows = (
-        routed.where(F.col("route").isin(REFUSED, MALFORMED) & (F.col("table_name") == dead_table))
-        .select("failure_reason", "table_row")
-        .limit(sample)
-        .collect()
-    )
-    for r in rows:
-        log.info("dead letter %s: %s %s", dead_table, r.failure_reason, r.table_row)
+def log_dead_letters(routed: DataFrame) -> None:
+    """Log every dead letter of this commit, on the executor that holds it."""
+    rows = routed.where(F.col("route").isin(REFUSED, MALFORMED)).select("table_name", "failure_reason", "table_row")
+
+    def tell(part) -> None:
+        own = logging.getLogger("driftload.dead_letters")
+        for r in part:
+            own.warning("dead letter %s: %s %s", r.table_name, r.failure_reason, r.table_row)
+
+    rows.foreachPartition(tell)
 
 
 def malformed_files(commit: Commit) -> DataFrame:

@@ -8,6 +8,7 @@ job never see each other's tables.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -155,7 +156,7 @@ def append_target(
     accepted = checked.where(F.col("failure_reason").isNull() & (F.col("output_table") == table))
     schema = ingest._target_schema(wh, landing.columns, table)
     wh.require(table)
-    wh.write_commit(table, accepted.select(*validate.target_row(F.col("stamped"), schema)), "append-target")
+    wh.write_commit(table, accepted.select(*validate.target_row(F.col("stamped"), schema)), f"append-{uuid.uuid4().hex}")
     return wh.table(table).drop(COMMIT)
 
 
@@ -185,9 +186,10 @@ def dead_letter_sink(spark: SparkSession, data_dir: str, wh: Warehouse | None =
     landing = Landing.read(spark, data_dir)
     rows = dead_letters(landing)
     names = [r.dead_letter_table for r in landing.feeds.select("dead_letter_table").distinct().collect()]
+    commit_id = f"letters-{uuid.uuid4().hex}"
     out = None
     for name in names:
-        write_dead_letters(wh, name, rows.where(F.col("table_name") == name), "dead-letter-sink")
+        write_dead_letters(wh, name, rows.where(F.col("table_name") == name), commit_id)
         content = wh.table(name).select(F.lit(name).alias("table_name"), "table_row", "failure_reason")
         out = content if out is None else out.unionByName(content)
     return out

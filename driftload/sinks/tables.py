@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from urllib.parse import unquote
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -86,6 +87,15 @@ class Warehouse:
     def data_columns(self, name: str) -> list[str]:
         return [f.name for f in self.table(name).schema.fields if f.name != COMMIT]
 
+    def clear_commit(self, name: str, commit_id: str) -> None:
+        """Drop what an earlier attempt of this commit, or of its polls, left in the table."""
+        if COMMIT not in self.table(name).columns:
+            return
+        held = [r.partition.split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.ident(name)}").collect()]
+        for value in map(unquote, held):
+            if value == commit_id or value.startswith(f"{commit_id}.p"):
+                self.spark.sql(f"ALTER TABLE {self.ident(name)} DROP IF EXISTS PARTITION ({COMMIT} = '{value}')")
+
     def write_commit(self, name: str, rows: DataFrame, commit_id: str) -> None:
         """Replace the table's ``commit_id`` partition with ``rows`` (matched by column name).
 

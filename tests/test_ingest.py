@@ -107,3 +107,19 @@ def test_custom_formatter_drops_unknown_names(spark):
     formatted = ingest.ingest_batch(spark, wh2, landing, formatter=loading.keep_target_columns(landing)).written.first()
     assert formatted.failure_reason is None
     assert [tuple(r) for r in wh2.table("t.deltas").drop("commit_id").collect()] == [("a.csv", "1", None)]
+
+
+def test_cleared_commit_leaves_other_commits(spark):
+    """A retry first drops what its earlier attempt wrote, also by poll, and nothing else."""
+    wh = Warehouse.isolated(spark)
+    wh.create("t.rows", [("x", "INT")])
+    for commit in ("a", "a.p17", "ab", "b"):
+        wh.write_commit("t.rows", spark.createDataFrame([(1,)], "x int"), commit)
+    wh.clear_commit("t.rows", "a")
+    assert {r.commit_id for r in wh.table("t.rows").collect()} == {"ab", "b"}
+
+
+def test_two_appends_keep_both_sets_of_rows(spark, sf):
+    wh = Warehouse.isolated(spark)
+    first = loading.append_target(spark, sf, wh=wh).count()
+    assert loading.append_target(spark, sf, wh=wh).count() == 2 * first > 0
