@@ -10,7 +10,7 @@ therefore indexed once for each choice of symbols to leave out, which finds
 
 Groups of copies never meet as all their pairs. Equal sets are one class. Within
 an index bucket every class is compared with one pivot, the class that has most
-in common with the others; two classes linked with it need no link of their own.
+in common with the others; classes joined over pivots need no link of their own.
 The others, say heavily edited copies, meet only where they can still be similar
 enough: with their shingles ordered from rare to frequent, two similar sets share
 one near the beginning, and its places bound how much the sets have in common.
@@ -233,12 +233,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
 
     a, b = (signed.select(F.col("rep").alias(x), F.col("c").alias(f"c{x}")) for x in "ab")
     star = members.join(pivots, "key").filter("rep <> pivot")
-    star = star.select(F.least("pivot", "rep").alias("a"), F.greatest("pivot", "rep").alias("b"), "pivot").distinct()
-    star = materialize(confirmed(star.join(a, "a").join(b, "b").filter(near())).join(star, ["a", "b"]), "star")
+    star = star.select(F.least("pivot", "rep").alias("a"), F.greatest("pivot", "rep").alias("b")).distinct()
+    star = materialize(confirmed(star.join(a, "a").join(b, "b").filter(near())), "star")
 
-    # classes without a common pivot
-    hubs = star.select(F.when(F.col("a") == F.col("pivot"), F.col("b")).otherwise(F.col("a")).alias("rep"), "pivot")
-    hubs = hubs.unionByName(star.select(F.col("pivot").alias("rep"), "pivot")).groupBy("rep").agg(F.min("pivot").alias("hub"))
+    # classes that no chain of links over pivots joins yet
+    hubs = connected_components(star.select("a", "b")).select(F.col("node").alias("rep"), F.col("root").alias("hub"))
     frequency = np.zeros(COUNTERS, np.int64)
     for r in sets.mapInArrow(_count_shingles, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).collect():
         frequency[r.counter] = r.n
