@@ -58,12 +58,12 @@ def headed_files(landing: Landing, objects: DataFrame | None = None) -> DataFram
     """``file_headers`` of the given objects (default: every feed object), written once.
 
     One row per file. Materializing it makes its size known exactly: within
-    ``driftload.broadcastFilesBytes`` it is broadcast to the lines;
+    ``driftload.broadcastFilesBytes`` the line scan broadcasts it;
     beyond that the join is a sort-merge join whose skewed file partitions
     (one huge snapshot) AQE splits.
     """
     objects = feed_objects(landing) if objects is None else objects
-    return broadcast_if_small(materialize(file_headers(objects, landing.lines), "file-headers"))
+    return materialize(file_headers(objects, landing.lines), "file-headers")
 
 
 def scan_lines(landing: Landing, objects: DataFrame | None = None, files: DataFrame | None = None) -> DataFrame:
@@ -76,7 +76,7 @@ def scan_lines(landing: Landing, objects: DataFrame | None = None, files: DataFr
     """
     files = headed_files(landing, objects) if files is None else files
     data = landing.lines.where(F.col("line_no") > 1).select("file_id", "line_no", "raw")
-    joined = data.join(files, "file_id")
+    joined = data.join(broadcast_if_small(files), "file_id")
     valid = F.col("header").isNotNull() & text.is_utf8(F.col("raw"))
     return joined.select(
         "*",

@@ -47,8 +47,7 @@ WRITTEN = (ACCEPTED, REFUSED, MALFORMED)
 
 LEDGER = "ingest_state.file_locks"
 RECENT_KEYS = "ingest_state.recent_keys"
-WRITTEN_LOG = "ingest_state.written_rows"
-FILE_LOG = "ingest_state.file_outcomes"
+OUTCOME_LOG = "ingest_state.outcomes"
 LEDGER_COLUMNS = [
     ("lock_dir", "STRING"),
     ("lock_name", "STRING"),
@@ -57,23 +56,18 @@ LEDGER_COLUMNS = [
     ("discovered_at", "TIMESTAMP"),
 ]
 RECENT_COLUMNS = [("feed_name", "STRING"), ("dedup_key", "STRING"), ("seen_at", "TIMESTAMP")]
-WRITTEN_LOG_COLUMNS = [
+OUTCOME_LOG_COLUMNS = [
+    ("route", "STRING"),
     ("file_id", "BIGINT"),
     ("line_no", "BIGINT"),
+    ("feed_name", "STRING"),
+    ("discovered_at", "TIMESTAMP"),
     ("table_name", "STRING"),
     ("failure_reason", "STRING"),
-    ("discovered_at", "TIMESTAMP"),
-]
-FILE_LOG_COLUMNS = [
-    ("file_id", "BIGINT"),
-    ("feed_name", "STRING"),
     ("object_path", "STRING"),
-    ("discovered_at", "TIMESTAMP"),
     ("data_lines", "BIGINT"),
-    ("malformed", "BIGINT"),
-    ("suppressed", "BIGINT"),
-    ("accepted", "BIGINT"),
-    ("rejected", "BIGINT"),
+    ("malformed_lines", "BIGINT"),
+    ("copies", "BIGINT"),
 ]
 
 CARRY = ("file_id", "source", "record", "output_table", "dead_letter_table")
@@ -216,8 +210,7 @@ class Commit:
 def create_state_tables(wh: Warehouse) -> None:
     wh.create(LEDGER, LEDGER_COLUMNS, "stems admitted by the loader")
     wh.create(RECENT_KEYS, RECENT_COLUMNS, "latest time of recently seen record keys")
-    wh.create(WRITTEN_LOG, WRITTEN_LOG_COLUMNS, "every row written, by file and line")
-    wh.create(FILE_LOG, FILE_LOG_COLUMNS, "line outcomes of every admitted file")
+    wh.create(OUTCOME_LOG, OUTCOME_LOG_COLUMNS, "every row written and every admitted file with its line counts")
 
 
 def _other_commits(commit_id: str):
@@ -303,6 +296,7 @@ def run_commit(
     log_rows: bool = False,
     on_write: Callable[[str], None] | None = None,
     setup: TableSetup | None = None,
+    first_attempt: bool = False,
 ) -> Commit:
     """Run one commit of the ingest and write its outputs.
 
@@ -315,12 +309,15 @@ def run_commit(
     has a malformed line. ``per_poll`` writes the rows of each discovery
     poll as their own commit ``<commit_id>.p<poll>``, so a later retry of the
     same run replaces each poll's partition. ``log_rows`` also records every
-    written row and every file's line outcomes in the ingest log tables.
+    written row and every admitted file's line counts in the outcome log.
     ``on_write`` is called with each table name after its write. ``setup``
-    reuses table checks made once for a whole stream.
+    reuses table checks made once for a whole stream. ``first_attempt`` says
+    that no earlier attempt of ``commit_id`` can have left rows, which saves
+    looking for them in every table.
     """
     if on_malformed not in ("dead_letter", "fail"):
         raise ValueError("on_malformed must be 'dead_letter' or 'fail'")
+    first_attempt = first_attempt or commit_id is None
     commit_id = commit_id or f"batch-{uuid.uuid4().hex}"
     setup = setup or TableSetup.prepare(wh, landing)
 
@@ -375,7 +372,7 @@ def run_commit(
     for _, target, dead in setup.feeds:
         # a retry may route no row to a table that the first attempt wrote to
         for table in (target, dead):
-            if per_poll or not counts[f"rows:{table}"]:
+            if not first_attempt and (per_poll or not counts[f"rows:{table}"]):
                 wh.clear_commit(table, commit_id)
         if counts[f"rows:{target}"]:
             rows = routed.where((F.col("route") == ACCEPTED) & (F.col("table_name") == target))
@@ -389,8 +386,7 @@ def run_commit(
         seen = routed.where(F.col("route") == SEEN).select("feed_name", "dedup_key", F.col("discovered_at").alias("seen_at"))
         write(RECENT_KEYS, seen.withColumn("discovered_at", F.col("seen_at")))
     if log_rows:
-        write(WRITTEN_LOG, routed.where(F.col("route").isin(*WRITTEN)))
-        write(FILE_LOG, commit.files)
+        write(OUTCOME_LOG, routed.where(F.col("route") != SEEN))
     write(LEDGER, commit.locks)
     return commit
 

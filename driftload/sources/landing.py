@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftload.functions import text
@@ -26,6 +26,19 @@ from driftload.functions import text
 TABLE_NAMES = ("feed_options", "target_columns", "landed_files", "file_lines", "lock_objects")
 
 
+@dataclass(frozen=True)
+class FeedMatch:
+    """The feeds' globs as one expression naming an object's feed, and their settings by feed name."""
+
+    feed_name: Column
+    settings: DataFrame
+
+    def of(self, objects: DataFrame) -> DataFrame:
+        """``objects`` with their feed and its settings; those of no feed are dropped."""
+        named = objects.withColumn("feed_name", self.feed_name).where(F.col("feed_name").isNotNull())
+        return named.join(F.broadcast(self.settings), "feed_name")
+
+
 @dataclass(frozen=True)
 class Landing:
     feeds: DataFrame
@@ -33,6 +46,7 @@ class Landing:
     objects: DataFrame
     lines: DataFrame
     locks: DataFrame
+    match: FeedMatch | None = None  # prepared once for many polls; read from ``feeds`` when absent
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Landing":
@@ -51,7 +65,7 @@ class Landing:
         )
 
     def only_feed(self, feed_name: str) -> "Landing":
-        return replace(self, feeds=self.feeds.where(F.col("feed_name") == feed_name))
+        return replace(self, feeds=self.feeds.where(F.col("feed_name") == feed_name), match=None)
 
 
 FEED_COLUMNS = (
@@ -79,10 +93,10 @@ def feed_settings(feeds: DataFrame) -> DataFrame:
     )
 
 
-def feed_match(objects: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Attach each object to the first feed (by name) whose glob matches ``gs://bucket/path``.
+def feed_match(feeds: DataFrame) -> FeedMatch:
+    """Match objects to the first feed (by name) whose glob matches ``gs://bucket/path``.
 
-    Objects of no feed are dropped. The feed options are job configuration,
+    The feed options are job configuration,
     one row per configured feed, so their globs are read once and compiled
     into a single ``CASE`` expression; the settings then join by feed name on
     a broadcast of those few rows. No nested-loop join, and the listing's
@@ -94,8 +108,7 @@ def feed_match(objects: DataFrame, feeds: DataFrame) -> DataFrame:
     match = F.lit(None).cast("string")
     for row in reversed(globs):
         match = F.when(F.regexp_like(uri, F.lit(row.glob_regex)), F.lit(row.feed_name)).otherwise(match)
-    named = objects.withColumn("feed_name", match).where(F.col("feed_name").isNotNull())
-    return named.join(F.broadcast(settings.drop("glob_regex")), "feed_name")
+    return FeedMatch(match, settings.drop("glob_regex"))
 
 
 def feed_objects(landing: Landing) -> DataFrame:
@@ -104,8 +117,8 @@ def feed_objects(landing: Landing) -> DataFrame:
     Names starting with '_' or '.' are kept and folder markers are included;
     callers drop what they do not need.
     """
-    matched = feed_match(landing.objects, landing.feeds)
-    return matched.withColumn("source", text.file_name(F.col("object_path")))
+    match = landing.match or feed_match(landing.feeds)
+    return match.of(landing.objects).withColumn("source", text.file_name(F.col("object_path")))
 
 
 
