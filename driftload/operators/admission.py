@@ -6,8 +6,9 @@ full ``gs://bucket/path`` when admitting by path. Within one run, objects are
 taken in ``(discovered_at, object_path, generation)`` order and only the first
 object of an identity is admitted.
 
-Ranking is a window partitioned by identity: a stem is held by few objects, so
-the shuffle partitions stay small however many files land.
+The first object of a stem comes from a partial aggregate that is joined back, so
+a marker name like ``_SUCCESS``, which every folder of every feed may hold, never
+gathers all its objects in one task.
 """
 
 from __future__ import annotations
@@ -46,8 +47,11 @@ def decide(candidates: DataFrame, held: DataFrame | None) -> DataFrame:
     a fresh, empty ledger. Stems compete within one lock location
     (``mutex_directory``), case included.
     """
-    first = Window.partitionBy("mutex_directory", "stem").orderBy(*ARRIVAL_ORDER)
-    ranked = candidates.withColumn("stem_rank", F.row_number().over(first))
+    first = candidates.groupBy(F.col("mutex_directory").alias("_dir"), F.col("stem").alias("_stem")).agg(
+        F.min(F.struct(*ARRIVAL_ORDER, "file_id"))["file_id"].alias("first_file_id")
+    )
+    same = candidates["mutex_directory"].eqNullSafe(first["_dir"]) & (candidates["stem"] == first["_stem"])
+    ranked = candidates.join(first, same, "left").drop("_dir", "_stem")
     if held is not None:
         held = held.select("lock_dir", "lock_name").distinct().withColumn("locked", F.lit(True))
         ranked = ranked.join(
@@ -60,10 +64,10 @@ def decide(candidates: DataFrame, held: DataFrame | None) -> DataFrame:
         ranked = ranked.withColumn("locked", F.lit(None).cast("boolean"))
     decision = (
         F.when(F.col("locked"), F.lit(LOCKED))
-        .when(F.col("stem_rank") == 1, F.lit(ADMITTED))
+        .when(F.col("file_id") == F.col("first_file_id"), F.lit(ADMITTED))
         .otherwise(F.lit(STEM_TAKEN))
     )
-    return ranked.withColumn("decision", decision).drop("locked", "stem_rank")
+    return ranked.withColumn("decision", decision).drop("locked", "first_file_id")
 
 
 def admission(landing: Landing, extra_locks: DataFrame | None = None) -> DataFrame:
@@ -78,6 +82,37 @@ def admission(landing: Landing, extra_locks: DataFrame | None = None) -> DataFra
     return decide(candidate_objects(landing), held)
 
 
+def admission_across_feeds(feeds: DataFrame, objects: DataFrame, locks: DataFrame) -> DataFrame:
+    """Every object with its decision for each feed whose glob matches it, and what won its lock.
+
+    ``feeds`` (feed_name, input_glob, mutex_directory) may overlap. A stem is
+    taken per lock file, ``mutex_directory/stem.lock``, case included: feeds that
+    share a lock location compete for it, others do not. ``locks`` lists the
+    ``lock_path`` of existing locks; locked stems have no winner. The first in
+    order of arrival, then file id and feed name, is admitted.
+    """
+    uri = text.object_uri(F.col("bucket"), F.col("object_path"))
+    # the feeds are job configuration, a row each: one expression lists those that match
+    config = feeds.select("feed_name", text.glob_regex(F.col("input_glob")).alias("glob"), "mutex_directory").collect()
+    matches = [
+        F.when(F.regexp_like(uri, F.lit(f.glob)), F.struct(F.lit(f.feed_name).alias("feed_name"), F.lit(f.mutex_directory).alias("dir")))
+        for f in config
+    ]
+    seen = objects.where(F.col("discovered_at").isNotNull() & ~text.is_folder(F.col("object_path")))
+    judged = seen.select("file_id", *ARRIVAL_ORDER, F.explode(F.array_compact(F.array(*matches))).alias("feed")).select(
+        "file_id",
+        *ARRIVAL_ORDER,
+        "feed.feed_name",
+        F.concat("feed.dir", F.lit("/"), text.stem(F.col("object_path")), F.lit(".lock")).alias("lock_path"),
+    )
+    free = judged.join(locks.select("lock_path").distinct(), "lock_path", "left_anti")
+    winners = free.groupBy("lock_path").agg(F.min(F.struct(*ARRIVAL_ORDER, "file_id", "feed_name")).alias("first"))
+    winners = winners.select("lock_path", F.col("first.feed_name").alias("winner_feed"), F.col("first.file_id").alias("winner_file_id"))
+    won = (F.col("file_id") == F.col("winner_file_id")) & (F.col("feed_name") == F.col("winner_feed"))
+    decision = F.when(F.col("winner_file_id").isNull(), F.lit(LOCKED)).when(won, F.lit(ADMITTED)).otherwise(F.lit(STEM_TAKEN))
+    return judged.join(winners, "lock_path", "left").select(
+        "feed_name", "file_id", "lock_path", decision.alias("decision"), "winner_feed", "winner_file_id"
+    )
 
 
 def new_locks(decisions: DataFrame) -> DataFrame:

@@ -146,6 +146,33 @@ FILE_ADMISSION_SQL = LANDED_RECORDS + ADMISSION + """
 SELECT file_id, object_path, stem, decision FROM decided
 """
 
+# Partner drops: overlapping feeds, stems competing per lock file.
+FILE_ADMISSION_ACROSS_FEEDS_SQL = r"""
+WITH feeds AS (
+  SELECT feed_name, mutex_directory,
+         '^' || replace(replace(replace(replace(
+             regexp_replace(input_glob, '([.^$+(){}\[\]|\\])', '\\\1', 'g'),
+             '**', chr(1)), '*', '[^/]*'), '?', '[^/]'), chr(1), '.*') || '$' AS glob_re
+  FROM partner_feeds
+),
+judged AS (
+  SELECT f.feed_name, o.*, regexp_extract(o.object_path, '[^/]*$') AS name,
+         f.mutex_directory || '/' || CASE WHEN name LIKE '%.%' THEN regexp_replace(name, '\.[^.]*$', '') ELSE name END || '.lock' AS lock_path
+  FROM partner_files o JOIN feeds f ON regexp_full_match('gs://' || o.bucket || '/' || o.object_path, f.glob_re)
+  WHERE o.discovered_at IS NOT NULL AND NOT ends_with(o.object_path, '/')
+),
+ranked AS (
+  SELECT *, lock_path IN (SELECT lock_path FROM partner_locks) AS locked, row_number() OVER arrivals AS place,
+         first_value(feed_name) OVER arrivals AS first_feed, first_value(file_id) OVER arrivals AS first_file
+  FROM judged
+  WINDOW arrivals AS (PARTITION BY lock_path ORDER BY discovered_at, object_path, generation, file_id, feed_name)
+)
+SELECT feed_name, file_id, lock_path,
+       CASE WHEN locked THEN 'locked' WHEN place = 1 THEN 'admitted' ELSE 'stem_taken' END AS decision,
+       CASE WHEN NOT locked THEN first_feed END AS winner_feed, CASE WHEN NOT locked THEN first_file END AS winner_file_id
+FROM ranked
+"""
+
 # Validation of stamped survivors against the descriptors.
 CHECKED = """,
 target AS (
@@ -224,6 +251,7 @@ SQL_BY_JOB = {
     "session_dedup": SESSION_DEDUP_SQL,
     "session_windows": SESSION_WINDOWS_SQL,
     "file_admission": FILE_ADMISSION_SQL,
+    "file_admission_across_feeds": FILE_ADMISSION_ACROSS_FEEDS_SQL,
     "record_locks": RECORD_LOCKS_SQL,
     "reject_split": REJECT_SPLIT_SQL,
     "ingest_batch": INGEST_BATCH_SQL,

@@ -38,6 +38,12 @@ def file_admission_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return adm.admission_by_path(Landing.read(spark, data_dir)).select("file_id", "object_path", "decision")
 
 
+def file_admission_across_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which partner drops each feed reads, where feeds share lock locations and file names."""
+    feeds, objects, locks = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("partner_feeds", "partner_files", "partner_locks"))
+    return adm.admission_across_feeds(feeds, objects, locks)
+
+
 def stem_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stems held by two or more objects, and which of them was loaded."""
     decisions = adm.admission(Landing.read(spark, data_dir))

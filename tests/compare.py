@@ -11,6 +11,8 @@ import duckdb
 
 from driftload.sources.landing import TABLE_NAMES
 
+PARTNER_TABLES = ("partner_feeds", "partner_files", "partner_locks")
+
 
 def normalize(value):
     if isinstance(value, dt.datetime):
@@ -35,7 +37,7 @@ def normalize(value):
 def duckdb_rows(sql: str, data_dir: str, tables=TABLE_NAMES) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in tables:
+    for name in (*tables, *PARTNER_TABLES):
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return [tuple(normalize(v) for v in row) for row in con.execute(sql).fetchall()]

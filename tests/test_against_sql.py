@@ -19,6 +19,7 @@ JOBS = {
     "session_dedup": dedup.session_dedup,
     "session_windows": dedup.session_windows,
     "file_admission": loading.file_admission,
+    "file_admission_across_feeds": loading.file_admission_across_feeds,
     "record_locks": loading.record_locks,
     "reject_split": loading.reject_split,
     "ingest_batch": loading.ingest_batch,
