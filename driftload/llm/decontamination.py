@@ -4,8 +4,9 @@ Documents are encoded once as the numbers of the benchmark's terms in their
 order; no other word can take part in a match. TF-IDF vectors of overlapping
 passages are projected onto the leading singular vectors of the whole corpus
 and the benchmark, found by a randomised decomposition whose passes are
-distributed sums. Passages close to an item in that space are candidates. The
-longest common subsequence with the item then tells copies and paraphrases from
+distributed sums. Passages close to an item in that space are candidates, and so
+are those that hold a few of its words in a row: an item of common words lies far
+from a passage with rare ones, even from its own copy. The longest common subsequence with the item then tells copies and paraphrases from
 texts on the same subject, and loose paraphrases must hold the item's answer, too.
 """
 
@@ -19,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftload.llm.words import blocks
+from driftload.llm.words import blocks, mixed
 from driftload.session import materialize
 
 PIECE_WORDS = 64
 RANK, EXTRA = 32, 8
-#: Terms in more than this share of the documents say nothing about a passage.
-COMMON = 0.3
+#: Weight of a term that every document holds; no term has less, so every item has a direction.
+LEAST_WEIGHT = 0.1
+#: Words in a row that make a passage a candidate; of a shorter piece, all its words.
+RUN_WORDS = 5
 
 
 @dataclass
@@ -107,7 +110,7 @@ class Passages:
 
 
 def _vectors(codes: list[np.ndarray], idf: np.ndarray, width: int, overlapping: bool = True) -> Passages:
-    """The passages of each text that hold any telling term: ``width`` words long and half over the next, or half as long and apart."""
+    """The passages of each text that hold any term: ``width`` words long and half over the next, or half as long and apart."""
     step = width // 2
     sizes = np.array([len(c) for c in codes], np.int64)
     word = np.concatenate([*codes, np.zeros(0, np.uint16)])
@@ -208,6 +211,50 @@ def common_subsequence(where: dict[int, int], size: int, b: np.ndarray) -> int:
     return size - row.bit_count()
 
 
+def _run_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """A hash of every ``n`` elements in a row."""
+    size = max(0, len(words) - n + 1)
+    h = np.zeros(size, np.uint64)
+    for i in range(n):
+        h = h * np.uint64(0x9FB21C651E98DF25) + words[i : i + size]
+    return mixed(h)
+
+
+class Runs:
+    """The runs of ``RUN_WORDS`` words of all pieces, to be found in texts."""
+
+    def __init__(self, pieces: list[np.ndarray]):
+        self.tables = []
+        sizes = np.array([min(len(p), RUN_WORDS) for p in pieces])
+        for n in np.unique(sizes).tolist():
+            own = np.flatnonzero(sizes == n)
+            hashes = [_run_hashes(pieces[i].astype(np.uint64), n) for i in own]
+            piece, offset = np.repeat(own, [len(h) for h in hashes]), np.concatenate([np.arange(len(h)) for h in hashes])
+            every = np.concatenate(hashes)
+            order = np.argsort(every, kind="stable")
+            known = np.zeros(1 << 20, bool)
+            known[(every & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
+            self.tables.append((n, every[order], piece[order], offset[order], known))
+
+    def found(self, codes: list[np.ndarray], step: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(text, half, piece): the half passage of ``step`` words in which a piece begins if the run found belongs to it."""
+        word = np.concatenate([*codes, np.zeros(0, np.uint16)]).astype(np.uint64)
+        edges = np.concatenate(([0], np.cumsum([len(c) for c in codes], dtype=np.int64)))
+        gaps = np.concatenate(([0], np.cumsum(word == 0)))
+        for n, hashes, piece, offset, known in self.tables:
+            h = _run_hashes(word, n)
+            at = np.flatnonzero(known[(h & np.uint64((1 << 20) - 1)).astype(np.int64)])
+            at = at[gaps[at + n] == gaps[at]]
+            low, high = np.searchsorted(hashes, h[at]), np.searchsorted(hashes, h[at], "right")
+            times = high - low
+            at = np.repeat(at, times)
+            entry = np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
+            text = np.searchsorted(edges, at, "right") - 1
+            whole = at + n <= edges[text + 1]
+            text, at, entry = text[whole], at[whole], entry[whole]
+            yield text, np.maximum(at - edges[text] - offset[entry], 0) // step, piece[entry]
+
+
 def _searcher(kind, idf: np.ndarray, bench: Benchmark, basis: np.ndarray, cosine: float, copied: float, paraphrased: float):
     own = _vectors(bench.pieces, idf, bench.width)
     latent = np.zeros((len(bench.pieces), basis.shape[1]), np.float32)
@@ -222,10 +269,15 @@ def _searcher(kind, idf: np.ndarray, bench: Benchmark, basis: np.ndarray, cosine
     answers = [set(sorted(p[-len(p) // 3 :].tolist(), key=lambda t: -idf[t])[:3]) for p in bench.pieces]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs, step = Runs(bench.pieces), bench.width // 2
         for batch, codes in _batches_of_codes(batches, kind):
             x = _vectors(codes, idf, bench.width)
             y = x.times(basis)
             near = (y @ latent.T) >= cosine * np.linalg.norm(y, axis=1, keepdims=True)
+            halves = max((len(c) for c in codes), default=0) // step + 1
+            begins = x.doc * halves + x.begin // step
+            for text, half, piece in runs.found(codes, step):
+                near[np.searchsorted(begins, text * halves + half), piece] = True
             best: dict[tuple[int, int], float] = {}
             held = np.zeros(len(idf), bool)
             for row in np.flatnonzero(near.any(1)):
@@ -270,7 +322,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3,
         for r in encoded.select("codes").mapInArrow(_document_counts(kind, len(bench.terms)), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
             counts[r.term] = r.n
         share = (counts + 1) / (counts[0] + 1)
-        idf = np.where(share <= COMMON, -np.log(share), 0).astype(np.float32) if counts[0] >= 100 else np.ones(len(counts), np.float32)
+        idf = np.maximum(-np.log(share), LEAST_WEIGHT).astype(np.float32) if counts[0] >= 100 else np.ones(len(counts), np.float32)
         idf[0] = 0
         basis = singular_vectors(encoded, kind, idf, bench)
         hits = encoded.mapInArrow(_searcher(kind, idf, bench, basis, cosine, copied, paraphrased), "doc_id long, text_id long, item_id long, overlap double")

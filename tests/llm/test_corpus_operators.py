@@ -76,6 +76,21 @@ def test_leaks_are_found_whole_and_paraphrased(spark, data_root):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(90_000, 7), (90_001, 7)}
 
 
+def test_leaks_of_common_words_are_found(spark):
+    rng = random.Random(4)
+    common, rare = [f"common{i}" for i in range(12)], [f"rare{i}" for i in range(400)]
+    shared, plain = " ".join(f"term{i}" for i in range(20)), " ".join(common[:8])
+    filler = lambda n: " ".join(rng.sample(rare, n))
+    # every document holds all common words, a third hold the first item, two hold the second in order
+    texts = [f"{filler(30)} {shared if i % 3 == 0 else filler(20)} {' '.join(rng.sample(common, 12))} {filler(30)}" for i in range(298)]
+    texts += [f"{filler(50)} {plain} {filler(50)}"] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    others = [(10 + i, " ".join(rare[i * 20 : i * 20 + 20])) for i in range(20)]
+    found = leaked_passages(docs, spark.createDataFrame([(1, shared), (2, plain), *others], "item_id long, text string"))
+    found = {(r.doc_id, r.item_id) for r in found.filter("overlap = 1").collect()}
+    assert found == {(i, 1) for i in range(0, 298, 3)} | {(298, 2), (299, 2)}
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = spark.createDataFrame(ODD, SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
