@@ -88,12 +88,20 @@ def main_text(page: str, threshold: float = 0.2) -> str:
         total[container(p)] += ratio[p] * length[p]
         weight[container(p)] += length[p]
     smooth = {p: (ratio[p] + total[container(p)] / weight[container(p)]) / 2 for p in ratio}
+
+    def holder(path: tuple[str, ...]) -> tuple[str, ...]:
+        """The article or main element around a path with all its containers, or else the path's own container."""
+        for tag in ("article", "main"):
+            if tag in path:
+                return path[: path.index(tag) + 1]
+        return container(path)
+
     # fuse: a path inside the container that holds most of the scored text stands or falls with it
     mass = defaultdict(float)
     for p in smooth:
-        mass[container(p)] += smooth[p] * length[p]
+        mass[holder(p)] += smooth[p] * length[p]
     best = max(mass, key=mass.get)
-    top = max(smooth[p] for p in smooth if container(p) == best)
+    top = max(smooth[p] for p in smooth if holder(p) == best)
     marked = {"article", "main"} & set(best)
     content = {p for p in smooth if p[: len(best)] == best or (not marked and smooth[p] >= threshold * top)}
 

@@ -24,6 +24,15 @@ def test_pages_without_article_element():
     assert main_text(page) == "Title One long sentence, with commas, tells a story here. A second one follows; it is bold & short."
 
 
+def test_all_parts_of_an_article_are_kept():
+    story = "<p>One long sentence, with commas, tells a story here, and goes on for a while.</p>" * 3
+    text = " ".join(["One long sentence, with commas, tells a story here, and goes on for a while."] * 3)
+    for part in ("div", "section", "td"):
+        for around in ("article", "main"):
+            page = f"<body><div><p>Other news.</p></div><{around}><h1>Title</h1><p>Lead.</p><{part}>{story}</{part}></{around}></body>"
+            assert main_text(page) == f"Title Lead. {text}"
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "plain text"), (4, "u", "<p"), (5, "u", "<script>if (a<b) x()</script>"), (6, "u", "<p>" * 20_000 + "end")]
     pages = spark.createDataFrame([(*r, 1) for r in rows], "page_id long, url string, html string, text int")
