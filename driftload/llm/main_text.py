@@ -25,12 +25,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 CLOSED_BY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
 #: Elements and words in class, id or role that name what isn't the article.
-ASIDE_TAGS = frozenset("nav header footer aside form button select option menu dialog iframe head figcaption".split())
+ASIDE_TAGS = frozenset("nav header footer aside form button select option menu dialog iframe head".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies footer header menu nav "
     "navbar navigation newsletter notice notices popup promo promoted related search share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget complementary contentinfo".split()
 )
+#: Elements around the article itself, whose names tell of the page's layout.
+NEVER_ASIDE = frozenset("html body main article".split())
 CONTAINERS = frozenset("article main section div td body html".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
@@ -61,7 +63,7 @@ def _pieces(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
                 if open_ and all(name in INLINE or name in CLOSED_BY_BLOCK for name, _ in path[open_[-1] :]):
                     del path[open_[-1] :]
             words = {w for found in NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-            path.append((tag, bool(path and path[-1][1]) or tag in ASIDE_TAGS or bool(words & ASIDE_WORDS)))
+            path.append((tag, bool(path and path[-1][1]) or tag in ASIDE_TAGS or (tag not in NEVER_ASIDE and bool(words & ASIDE_WORDS))))
 
 
 def main_text(page: str, threshold: float = 0.2) -> str:

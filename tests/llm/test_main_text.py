@@ -33,6 +33,12 @@ def test_all_parts_of_an_article_are_kept():
             assert main_text(page) == f"Title Lead. {text}"
 
 
+def test_names_of_the_page_and_article_do_not_hide_them():
+    inner = '<p>A story, told here.</p><figure><img><figcaption>A picture.</figcaption></figure><div class="share">Send it</div>'
+    for page in (f'<html class="search"><body class="has-sidebar"><article class="post share">{inner}</article></body></html>', f'<body><main id="comments" role="banner">{inner}</main></body>'):
+        assert main_text(page) == "A story, told here. A picture."
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "plain text"), (4, "u", "<p"), (5, "u", "<script>if (a<b) x()</script>"), (6, "u", "<p>" * 20_000 + "end")]
     pages = spark.createDataFrame([(*r, 1) for r in rows], "page_id long, url string, html string, text int")
