@@ -105,8 +105,8 @@ def feature_vector() -> Column:
 
 PAIRS = [(i, j) for i in range(D) for j in range(i, D)]
 ESTIMATE = "group string, centre array<double>, precision array<double>"
-#: The covariance of the closest three quarters of normal rows is this much too small in six dimensions.
-CONSISTENCY = 1.36
+#: The covariance of the closest half of normal rows is this much too small in six dimensions.
+CONSISTENCY = 1.785
 
 
 def _estimates(batches: Iterator) -> Iterator:
@@ -131,11 +131,12 @@ def _distance() -> Column:
     return reduce(add, ((1 if i == j else 2) * F.col("precision")[i * D + j] * gap[i] * gap[j] for i, j in PAIRS))
 
 
-def covariance_estimates(rows: DataFrame, steps: int = 4, part: float = 0.75) -> DataFrame:
-    """(group, centre, precision) of the ``part`` of each group whose covariance is smallest, for rows (group, x).
+def covariance_estimates(rows: DataFrame, steps: int = 4) -> DataFrame:
+    """(group, centre, precision) of the half of each group whose covariance is smallest, for rows (group, x).
 
-    Starts from medians and quartile ranges. Each concentration step keeps the closest part of
-    a group and estimates anew from it, which never enlarges the determinant.
+    Starts from medians and quartile ranges. Each concentration step keeps the closest half of
+    a group and estimates anew from it, which never enlarges the determinant. No smaller part than
+    half of a group can move the estimate at will.
     """
     quartiles = rows.groupBy("group").agg(*(F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(D)))
     spread = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) + LEAST_SPREAD[i] ** 2 for i in range(D)]
@@ -143,7 +144,7 @@ def covariance_estimates(rows: DataFrame, steps: int = 4, part: float = 0.75) ->
     found = materialize(quartiles.select("group", F.array(*(F.col(f"q{i}")[1] for i in range(D))).alias("centre"), precision.alias("precision")), "estimates")
     for _ in range(steps):
         placed = rows.join(found, "group").select("group", "x", _distance().alias("distance"))
-        edge = placed.groupBy("group").agg(F.percentile_approx("distance", part, 1000).alias("edge"))
+        edge = placed.groupBy("group").agg(F.percentile_approx("distance", 0.5, 1000).alias("edge"))
         x = F.col("x")
         sums = [F.sum(x[i]).alias(f"s{i}") for i in range(D)] + [F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i, j in PAIRS]
         near = placed.join(edge, "group").filter("distance <= edge").groupBy("group").agg(F.count("*").alias("n"), *sums)

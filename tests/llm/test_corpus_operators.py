@@ -66,6 +66,24 @@ def test_toxic_words_are_learned_and_found_when_hidden(spark):
     assert [scores[i] >= 0.5 for i in range(10_000, 10_004)] == [True, True, False, False]
 
 
+def regular_text(rng):
+    """Ten lines of ten words without repetition, made up for the test."""
+    word = lambda: "".join(rng.choice("abcdefghijklmnoprstuvwy") for _ in range(rng.randint(3, 8)))
+    return "\n".join(" ".join(word() for _ in range(10)) + "." for _ in range(10))
+
+
+def verdicts(spark, texts):
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    return {r.doc_id: (r.base_failed, r.kept) for r in judged_documents(docs).collect()}
+
+
+def test_junk_copies_that_make_up_a_third_are_outliers(spark):
+    rng = random.Random(5)
+    junk = " ".join(f"BUY{i} | NOW{i * 7} $$" for i in range(40))
+    found = verdicts(spark, [junk if i % 3 == 0 else regular_text(rng) for i in range(600)])
+    assert all(found[i] == (False, i % 3 != 0) for i in range(600))
+
+
 def test_leaks_are_found_whole_and_paraphrased(spark, data_root):
     docs = documents(spark, data_root, "sf0.01")
     item = " ".join(f"term{i}" for i in range(30))
