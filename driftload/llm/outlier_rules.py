@@ -27,8 +27,9 @@ from driftload.llm.words import Block, blocks, mixed
 from driftload.session import materialize
 
 FEATURES = ["word_length", "symbols", "punctuation", "capitals", "repeated_lines", "repeated_words"]
-#: Least spread of each feature; many groups have none at all in some of them.
-LEAST_SPREAD = [0.05, 0.05, 0.05, 0.05, 0.2, 0.2]
+#: Least spread of each feature; many groups have none at all in some of them. With these, each feature alone
+#: can make an outlier, but one line said twice in a short text doesn't.
+LEAST_SPREAD = [0.05, 0.05, 0.05, 0.05, 0.15, 0.11]
 D = len(FEATURES)
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_punctuation", "n_capitals"]
 

@@ -84,6 +84,32 @@ def test_junk_copies_that_make_up_a_third_are_outliers(spark):
     assert all(found[i] == (False, i % 3 != 0) for i in range(600))
 
 
+def without_repeated_runs(words):
+    """The words over and over, no three of them twice in the same order."""
+    text, seen = words[:2], set()
+    while new := [w for w in reversed(words) if (*text[-2:], w) not in seen]:
+        seen.add((*text[-2:], new[0]))
+        text.append(new[0])
+    return text
+
+
+def test_each_statistic_alone_makes_an_outlier(spark):
+    rng = random.Random(6)
+    plain = [regular_text(rng) for _ in range(8)]
+    words = plain[7].split()
+    odd = {
+        "word_length": re.sub("([a-z]+)", r"\1\1\1", plain[0]),
+        "symbols": plain[1].replace(" ", " ## "),
+        "punctuation": plain[2].replace(" ", "--- "),
+        "capitals": plain[3].upper(),
+        "repeated_lines": "\n".join(without_repeated_runs(["fair", "words", "make", "few", "songs"])),
+        "repeated_words": " ".join(words[:48] + [w for x in words[48:72] for w in ("over", "and", "again", x)]),
+    }
+    found = verdicts(spark, [regular_text(rng) for _ in range(400)] + list(odd.values()))
+    assert all(found[i] == (False, True) for i in range(400))
+    assert {name: found[400 + i] for i, name in enumerate(odd)} == dict.fromkeys(odd, (False, False))
+
+
 def test_leaks_are_found_whole_and_paraphrased(spark, data_root):
     docs = documents(spark, data_root, "sf0.01")
     item = " ".join(f"term{i}" for i in range(30))
