@@ -10,6 +10,7 @@ text is then scored by words and word beginnings that labelled documents mark as
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterator
 from math import log
 
@@ -25,6 +26,8 @@ from driftload.llm.words import Block, blocks
 #: Letters that a sign can stand for.
 READINGS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 GAPS = frozenset(".-_*~' ")
+#: Signs that may be punctuation at the edge of a word as well as letters of it.
+EDGES = "!@$|+"
 #: Log-probabilities of the channel: a letter replaced, a gap put in, a letter repeated, a repetition meant as such, a sign meant as such.
 REPLACED, GAP, REPEATED, MEANT, KEPT = -1.0, -0.1, -0.5, -1.0, -9.0
 LETTERS = 27  # 0: no letter
@@ -39,6 +42,9 @@ SOLID = (LETTER > 0) | (np.arange(256) >= 128)
 SOLID[48:58] = True
 OPENS = SOLID.copy()
 OPENS[[ord("@"), ord("$")]] = True
+WITH_SIGNS = SOLID | SIGN
+#: What calls for a reading: a sign, a gap or a threefold letter.
+HIDDEN = re.compile(r"[0-9!@$|+.\-_*~' ]|([a-z])\1\1", re.IGNORECASE)
 
 
 def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,15 +70,18 @@ def language_model(docs: DataFrame) -> np.ndarray:
 
 
 def restore(string: str, model: np.ndarray) -> str:
-    """The likeliest reading of a string; characters without a reading stay as they are."""
+    """The likeliest reading of a string; characters without a reading stay as they are.
+
+    A space is a gap inside a word or the end of one. A sign counts as repeated from the third on: two may stand for a double letter.
+    """
     states = {(0, 0): (0.0, "")}  # the last two letters: best score and the text so far
-    before = ""
+    before = earlier = ""
     for char in string.lower():
         options = [(char, MEANT if char == before and "a" <= char <= "z" else 0.0 if char not in READINGS else KEPT)]
         options += [(c, REPLACED) for c in READINGS.get(char, "")]
         if char in GAPS:
-            options = [("", GAP)]
-        elif char == before:
+            options = [("", GAP), (" ", GAP)] if char == " " else [("", GAP)]
+        elif char == before and (char not in READINGS or char == earlier):
             options.append(("", REPEATED))
         new: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (score, text) in states.items():
@@ -82,33 +91,50 @@ def restore(string: str, model: np.ndarray) -> str:
                 value = score + cost + (model[a, b, letter] if c else 0.0)
                 if key not in new or value > new[key][0]:
                     new[key] = (value, text + c)
-        states, before = new, char
+        states, before, earlier = new, char, before
     return max((score + model[a, b, 0], text) for (a, b), (score, text) in states.items())[1]
 
 
+def _edge_readings(string: str) -> set[str]:
+    """A string with the signs at its edges as letters and, at either end or both, as punctuation."""
+    edge = EDGES + " \n"
+    return {string, string.lstrip(edge), string.rstrip(edge), string.strip(edge)} - {""}
+
+
 def _suspicious(block: Block, begin: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, str]]:
-    """(text, string) for words with signs or gaps among letters or threefold letters, and for letters spelled out."""
+    """(text, string) for words with signs or gaps among letters or threefold letters, and for letters and signs spelled out."""
     data = block.data
     letter = LETTER[data]
 
     def inside(flags: np.ndarray) -> np.ndarray:
         total = np.concatenate(([0], np.cumsum(flags)))
-        return total[end] - total[begin]
+        return total[wide_end] - total[wide_begin]
 
+    wide_begin, wide_end = _cores(block, WITH_SIGNS, WITH_SIGNS)
     letters = inside(letter > 0)
     threefold = np.zeros(len(data), bool)
     threefold[2:] = (letter[2:] > 0) & (letter[2:] == letter[1:-1]) & (letter[2:] == letter[:-2])
     odd = (letters > 0) & ((inside(SIGN[data]) > 0) | (inside(INNER[data]) >= 2) | (inside(threefold) > 0))
     row = np.searchsorted(block.word_edges, np.arange(len(begin)), "right") - 1
     for i in np.flatnonzero(odd):
-        yield row[i], data[begin[i] : end[i]].tobytes().decode("utf-8", "replace")
-    single = np.concatenate(([False], (end - begin == 1) & (letters == 1), [False]))
+        for string in _edge_readings(data[wide_begin[i] : wide_end[i]].tobytes().decode("utf-8", "replace")):
+            yield row[i], string
+    # one letter, with or without punctuation around it, or one sign
+    core = (end - begin == 1) & (letter[np.minimum(begin, len(data) - 1)] > 0)
+    at = np.where(core, begin, wide_begin)
+    single = np.concatenate(([False], core | (wide_end - wide_begin == 1) & SIGN[data[np.minimum(wide_begin, len(data) - 1)]], [False]))
+    far = np.concatenate((block.starts[1:] - block.ends[:-1] > 1, [False]))
     turns = np.flatnonzero(single[1:] != single[:-1])
     for a, b in zip(turns[0::2], turns[1::2]):
         edges = [a, *(block.word_edges[row[a] + 1 : row[b - 1] + 1] if b > a else []), b]
         for x, y in zip(edges, edges[1:]):
-            if y - x >= 3:
-                yield row[x], data[begin[x:y]].tobytes().decode("ascii")
+            if y - x >= 3 and (letter[at[x:y]] > 0).any():
+                # wider gaps than one character part words
+                string = "".join(chr(c) + ("\n" if wide else " ") for c, wide in zip(data[at[x:y]].tolist(), far[x:y].tolist()))
+                # as words, as one word between wider gaps, and as one word altogether
+                for whole in {string.strip(), string.strip().replace(" ", ""), "".join(string.split())}:
+                    for reading in _edge_readings(whole):
+                        yield row[x], reading
 
 
 def _marks(block: Block, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -119,12 +145,12 @@ def _marks(block: Block, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.stack((whole, *parts))
 
 
-def _cores(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Words without the punctuation around them (empty if they have nothing else)."""
+def _cores(block: Block, opens: np.ndarray = OPENS, closes: np.ndarray = SOLID) -> tuple[np.ndarray, np.ndarray]:
+    """Words from the first byte that ``opens`` to the last that ``closes`` (empty if they have none)."""
     n = len(block.data)
     at = np.arange(n)
-    last = np.maximum.accumulate(np.where(SOLID[block.data], at, -1))
-    first = np.minimum.accumulate(np.where(OPENS[block.data], at, n)[::-1])[::-1]
+    last = np.maximum.accumulate(np.where(closes[block.data], at, -1))
+    first = np.minimum.accumulate(np.where(opens[block.data], at, n)[::-1])[::-1]
     begin = np.minimum(first[block.starts], block.ends)
     return begin, np.maximum(begin, last[block.ends - 1] + 1)
 
@@ -139,14 +165,14 @@ def document_marks(block: Block, read) -> tuple[np.ndarray, np.ndarray]:
     restored = [(i, s) for i, s in restored if s]
     if restored:
         for more in blocks(pa.array([s for _, s in restored]), folded=True, size=1 << 40):
-            own = np.array([i for i, _ in restored])
-            starts, ends = more.edges[:-1], more.edges[1:] - 1
+            own = np.repeat([i for i, _ in restored], np.diff(more.word_edges))
+            starts, ends = _cores(more)
             return np.concatenate((np.tile(row, 3), np.tile(own, 3))), np.concatenate((marks.ravel(), _marks(more, starts, ends).ravel()))
     return np.tile(row, 3), marks.ravel()
 
 
 def _reader(model: np.ndarray):
-    return functools.lru_cache(1 << 16)(lambda string: restore(string, model))
+    return functools.lru_cache(1 << 16)(lambda string: restore(string, model) if HIDDEN.search(string) else string)
 
 
 def _collector(model: np.ndarray):

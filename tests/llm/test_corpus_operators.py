@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from driftload.llm.attention_quality import quality_scores
@@ -12,7 +13,8 @@ from driftload.llm.decontamination import leaked_passages
 from driftload.llm.fair_mixing import mix_plan, mixed_documents
 from driftload.llm.line_dedup import drop_repeated_lines
 from driftload.llm.outlier_rules import judged_documents
-from driftload.llm.toxicity import language_model, restore, toxicity_scores
+from driftload.llm.toxicity import _reader, document_marks, language_model, restore, toxicity_scores
+from driftload.llm.words import blocks
 
 ODD = [(1, None, None, None, "x"), (2, "", "en", "a", "x"), (2, "", "en", "a", "x"), (None, "some words\nsome words here", "en", None, "x"), (3, "w " * 60_000, None, "a", "x")]
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
@@ -66,6 +68,20 @@ def test_toxic_words_are_learned_and_found_when_hidden(spark):
     assert [scores[i] >= 0.5 for i in range(10_000, 10_004)] == [True, True, False, False]
 
 
+def test_toxic_words_are_found_among_others_and_with_signs_at_their_edges(spark, data_root):
+    """All texts with toxic words are made up for the test."""
+    model = language_model(documents(spark, data_root, "sf0.01"))
+    hidden = {
+        "what a m o r o n": "moron", "y o u m o r o n": "moron", "y o u   m o r o n !": "moron", "m 0 r 0 n": "moron", "so m, o, r, o, n.": "moron",
+        "an !diot": "idiot", "an !d10t!": "idiot", "@moron": "moron", "what an a$$": "ass", "l o s e r": "loser",
+    }
+    for text, word in hidden.items():
+        for block in blocks(pa.array([text, "a day"]), folded=True):
+            row, mark = document_marks(block, _reader(model))
+        wanted = next(blocks(pa.array([word]), folded=True)).word_hashes[0]
+        assert set(row[mark == wanted].tolist()) == {0}, text
+
+
 def regular_text(rng):
     """Ten lines of ten words without repetition, made up for the test."""
     word = lambda: "".join(rng.choice("abcdefghijklmnoprstuvwy") for _ in range(rng.randint(3, 8)))
