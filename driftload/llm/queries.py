@@ -10,11 +10,14 @@ from driftload.llm import secrets as secret_forms
 from driftload.llm.attention_quality import quality_scores
 from driftload.llm.decontamination import leaked_passages
 from driftload.llm.fair_mixing import mix_plan
+from driftload.llm.filter_audit import filter_interactions
+from driftload.llm.graph_search import nearest_neighbours
 from driftload.llm.line_dedup import drop_repeated_lines
 from driftload.llm.main_text import extract_main_text
 from driftload.llm.near_duplicates import near_duplicates
 from driftload.llm.outlier_rules import judged_documents
 from driftload.llm.personal_data import personal_data
+from driftload.llm.phrases import collocations
 from driftload.llm.secrets import secrets
 from driftload.llm.spans import count_of, joined
 from driftload.llm.toxicity import toxicity_scores
@@ -82,3 +85,19 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which benchmark items, whole or paraphrased."""
     found = leaked_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select("doc_id", "item_id", "overlap")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language, in every order."""
+    return filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors nearest to every hundredth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases among those found 100 times or more."""
+    return collocations(_table(spark, folder, "documents"))
