@@ -13,7 +13,8 @@ the end, so clashes cost time, never results.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -26,8 +27,8 @@ from driftload.session import materialize
 
 #: Bits of the candidate bitmap: 16 MB, whatever the corpus.
 SLOTS = 1 << 27
-#: A shard is closed at this many bytes of text; one longer text is a shard of its own.
-SHARD_BYTES = 24 << 20
+#: Least bytes of text in a shard, as far as its task has them.
+SHARD_BYTES = 16 << 20
 
 #: What a byte is to the splitter: 0 part of a word, 1 blank between words, 2 end of a piece.
 KIND = np.zeros(256, np.uint8)
@@ -55,42 +56,50 @@ class Shard:
         langs = langs.dictionary_encode()
         self.langs = langs.dictionary
         row = np.searchsorted(edges - edges[0], starts, "right") - 1
-        self.lang = langs.indices.to_numpy()[row].astype(np.int64)
-        self.word = coded.indices.to_numpy().astype(np.int64)
+        self.lang = langs.indices.to_numpy()[row]
+        self.word = coded.indices.to_numpy()
         piece = np.searchsorted(np.flatnonzero(kind == 2), starts)
         last = np.flatnonzero(np.diff(piece, append=-1))
         #: how many words follow within the same piece
-        self.room = last[np.searchsorted(last, np.arange(len(starts)))] - np.arange(len(starts))
+        self.room = (last[np.searchsorted(last, np.arange(len(starts)))] - np.arange(len(starts))).astype(np.int32)
+
+    @cached_property
+    def lang_hashes(self) -> np.ndarray:
+        return _hashes(self.langs)
+
+    @cached_property
+    def word_hashes(self) -> np.ndarray:
+        return _hashes(self.words)
 
     def lang_sizes(self) -> np.ndarray:
         return np.bincount(self.lang, minlength=len(self.langs))
 
-    def phrases(self, longest: int, keep) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """(length, first places, counts, slots) of the phrases that ``keep(lang, counts, slots)`` lets pass.
+    def phrases(self, longest: int, keep) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(length, first places, counts) of the phrases that ``keep(first places, length, counts)`` lets pass.
 
         A phrase is looked at only where both phrases one word shorter have passed.
         """
-        names = pd.util.hash_array(np.array(self.langs.to_pylist(), object), categorize=False)
-        hashes = pd.util.hash_array(np.array(self.words.to_pylist(), object), categorize=False)
-        words = hashes[self.word] if len(hashes) else np.zeros(0, np.uint64)
-        at = np.arange(len(self.word))
-        key = self.lang * max(1, len(self.words)) + self.word
-        hashed = (names[self.lang] if len(names) else words) ^ words
-        code = np.full(len(at) + 1, -1)
+        at = np.arange(len(self.word), dtype=np.int32)
+        code = np.full(len(at) + 1, -1, np.int32)
+        key = self.lang.astype(np.int64) * max(1, len(self.words)) + self.word
         for length in range(1, longest + 1):
             _, first, same, counts = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-            slots = (_mixed(hashed[first]) % np.uint64(SLOTS)).astype(np.int64)
-            good = keep(self.lang[at[first]], counts, slots)
-            yield length, at[first][good], counts[good], slots[good]
+            good = keep(at[first], length, counts)
+            yield length, at[first][good], counts[good]
             passed = good[same]
+            at, same = at[passed], same[passed]
             code[:] = -1
-            code[at[passed]] = same[passed]
-            hashed = hashed[passed]
-            at = at[passed]
+            code[at] = same
             longer = (code[at + 1] >= 0) & (self.room[at] >= length)
-            at, hashed = at[longer], hashed[longer]
-            key = code[at] * max(1, len(self.words)) + self.word[at + length]
-            hashed = _mixed(hashed) + words[at + length]
+            at = at[longer]
+            key = same[longer] * max(1, len(self.words)) + self.word[at + length]
+
+    def slots(self, at: np.ndarray, length: int) -> np.ndarray:
+        """The bit of the candidate bitmap for each phrase of ``length`` words at the given places."""
+        h = self.lang_hashes[self.lang[at]]
+        for i in range(length):
+            h = _mixed(h) + self.word_hashes[self.word[at + i]]
+        return (_mixed(h) % np.uint64(SLOTS)).astype(np.int64)
 
     def spelled(self, at: np.ndarray, length: int) -> pa.Array:
         """The phrases of ``length`` words at the given places, joined by blanks."""
@@ -98,50 +107,62 @@ class Shard:
         return pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())).cast(pa.large_string()).cast(pa.string())
 
 
+def _hashes(values: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(np.array([*values.to_pylist(), ""], object)[:-1], categorize=False)
+
+
 def _mixed(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return h ^ (h >> np.uint64(32))
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
-    """Shards of about ``SHARD_BYTES`` over the rows of one task."""
-    held: list[pa.RecordBatch] = []
-    size = 0
-
-    def closed() -> Shard:
-        table = pa.Table.from_batches(held).combine_chunks()
-        text, lang = (table.column(c).combine_chunks() for c in ("text", "lang"))
-        return Shard(text.cast(pa.large_string()), lang)
-
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """The rows of all batches in slices of about ``size`` bytes of text."""
     for batch in batches:
-        lengths = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
+        total = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
         begin = 0
         while begin < batch.num_rows:
-            before = lengths[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(lengths, before + SHARD_BYTES - size, "right")))
-            held.append(batch.slice(begin, end - begin))
-            size += int(lengths[end - 1] - before)
-            if size >= SHARD_BYTES or end < batch.num_rows:
-                yield closed()
-                held, size = [], 0
+            before = int(total[begin - 1]) if begin else 0
+            end = max(begin + 1, int(np.searchsorted(total, before + size, "right")))
+            yield batch.slice(begin, end - begin), int(total[end - 1]) - before
             begin = end
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+    """The rows of one task in shards of ``SHARD_BYTES`` to twice that, so that none is too small to tell what is frequent."""
+    held: list[tuple[pa.RecordBatch, int]] = []
+
+    def closed(slices: list) -> Shard:
+        table = pa.Table.from_batches([x for x, _ in slices])
+        text, lang = (table.column(c).cast(kind).combine_chunks() for c, kind in (("text", pa.large_string()), ("lang", pa.string())))
+        return Shard(text, lang)
+
+    for piece in _slices(batches, SHARD_BYTES // 16):
+        held.append(piece)
+        sizes = np.cumsum([n for _, n in held])
+        if sizes[-1] >= 2 * SHARD_BYTES:
+            cut = int(np.searchsorted(sizes, SHARD_BYTES)) + 1
+            shard, held = held[:cut], held[cut:]
+            yield closed(shard)
     if held:
-        yield closed()
+        yield closed(held)
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard in _shards(batches):
-        yield pa.RecordBatch.from_arrays([shard.langs.cast(pa.string()), pa.array(shard.lang_sizes())], names=["lang", "n"])
+        yield pa.RecordBatch.from_arrays([shard.langs, pa.array(shard.lang_sizes())], names=["lang", "n"])
+        del shard  # before the next one is made
 
 
 def _miner(totals: dict[str, int], support: int, longest: int):
     def mined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
-            sizes = shard.lang_sizes()
             # Of the (support - 1) copies a rare phrase may have at most, this shard's share; one more is frequent here.
-            need = np.array([(support - 1) * int(n) // max(1, totals[x]) + 1 for x, n in zip(shard.langs.to_pylist(), sizes)], np.int64)
-            found = [slots for _, _, _, slots in shard.phrases(longest, lambda lang, counts, _: counts >= need[lang])]
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(found)))], names=["slot"])
+            shares = [(support - 1) * int(n) // max(1, totals[x]) + 1 for x, n in zip(shard.langs.to_pylist(), shard.lang_sizes())]
+            need = np.array(shares, np.int64)
+            for length, at, _ in shard.phrases(longest, lambda at, _, counts: counts >= need[shard.lang[at]]):
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(shard.slots(at, length)))], names=["slot"])
+            del shard
 
     return mined
 
@@ -150,10 +171,15 @@ def _counter(bitmap, longest: int):
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(bitmap.value, np.uint8)
         for shard in _shards(batches):
-            for length, at, counts, _ in shard.phrases(longest, lambda _, __, slots: (bits[slots >> 3] >> (slots & 7)) & 1 == 1):
-                lang = shard.langs.take(pa.array(shard.lang[at])).cast(pa.string())
-                columns = [lang, shard.spelled(at, length), pa.array(np.full(len(at), length, np.int32)), pa.array(counts.astype(np.int64))]
+
+            def candidate(at: np.ndarray, length: int, _) -> np.ndarray:
+                slots = shard.slots(at, length)
+                return (bits[slots >> 3] >> (slots & 7)) & 1 == 1
+
+            for length, at, counts in shard.phrases(longest, candidate):
+                columns = [shard.langs.take(pa.array(shard.lang[at])), shard.spelled(at, length), pa.array(np.full(len(at), length, np.int32)), pa.array(counts)]
                 yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "length", "f"])
+            del shard, candidate
 
     return counted
 
