@@ -28,7 +28,7 @@ from driftload.session import materialize
 #: Bits of the candidate bitmap: 16 MB, whatever the corpus.
 SLOTS = 1 << 27
 #: Least bytes of text in a shard, as far as its task has them.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 
 #: What a byte is to the splitter: 0 part of a word, 1 blank between words, 2 end of a piece.
 KIND = np.zeros(256, np.uint8)
@@ -38,30 +38,43 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of some texts, the text of each, and how many words follow it within the same piece."""
+    ended = pc.binary_join_element_wise(texts.cast(pa.large_binary()), pa.scalar(b"", pa.large_binary()), pa.scalar(b"\n", pa.large_binary()))
+    edges = np.frombuffer(ended.buffers()[1], np.int64)[ended.offset : ended.offset + len(ended) + 1]
+    data = LOWER[np.frombuffer(ended.buffers()[2], np.uint8)[edges[0] : edges[-1]]]
+    kind = KIND[data]
+    inside = kind == 0
+    turns = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, ends = turns[0::2], turns[1::2]
+    offsets = np.concatenate(([0], np.cumsum(ends - starts)))
+    words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
+    row = np.searchsorted(edges - edges[0], starts, "right") - 1
+    last = np.flatnonzero(np.diff(np.searchsorted(np.flatnonzero(kind == 2), starts), append=-1))
+    places = np.arange(len(starts))
+    return words, row, (last[np.searchsorted(last, places)] - places).astype(np.int32)
+
+
 class Shard:
     """The words of some texts as numbers, with the lengths of the runs in which phrases may lie."""
 
-    def __init__(self, texts: pa.Array, langs: pa.Array):
-        ended = pc.binary_join_element_wise(texts.cast(pa.large_binary()), pa.scalar(b"", pa.large_binary()), pa.scalar(b"\n", pa.large_binary()))
-        edges = np.frombuffer(ended.buffers()[1], np.int64)[ended.offset : ended.offset + len(ended) + 1]
-        data = LOWER[np.frombuffer(ended.buffers()[2], np.uint8)[edges[0] : edges[-1]]]
-        kind = KIND[data]
-        inside = kind == 0
-        turns = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-        starts, ends = turns[0::2], turns[1::2]
-        offsets = np.concatenate(([0], np.cumsum(ends - starts)))
-        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
-        coded = words.dictionary_encode()
-        self.words = coded.dictionary
-        langs = langs.dictionary_encode()
+    def __init__(self, slices: list[pa.RecordBatch]):
+        langs = pa.chunked_array([x.column("lang") for x in slices], pa.string()).combine_chunks().dictionary_encode()
         self.langs = langs.dictionary
-        row = np.searchsorted(edges - edges[0], starts, "right") - 1
-        self.lang = langs.indices.to_numpy()[row]
-        self.word = coded.indices.to_numpy()
-        piece = np.searchsorted(np.flatnonzero(kind == 2), starts)
-        last = np.flatnonzero(np.diff(piece, append=-1))
-        #: how many words follow within the same piece
-        self.room = (last[np.searchsorted(last, np.arange(len(starts)))] - np.arange(len(starts))).astype(np.int32)
+        lang, words, langs_of, room, first = langs.indices.to_numpy(), [], [], [], 0
+        while slices:  # each slice is let go once it is split
+            texts = slices.pop(0).column("text")
+            found, row, following = _split(texts)
+            words.append(found)
+            langs_of.append(lang[first + row])
+            room.append(following)
+            first += len(texts)
+        coded = pa.concat_arrays(words).dictionary_encode()
+        self.words, self.word = coded.dictionary, coded.indices.to_numpy()
+        self.lang, self.room = np.concatenate(langs_of), np.concatenate(room)
+
+    def lang_sizes(self) -> np.ndarray:
+        return np.bincount(self.lang, minlength=len(self.langs))
 
     @cached_property
     def lang_hashes(self) -> np.ndarray:
@@ -71,9 +84,6 @@ class Shard:
     def word_hashes(self) -> np.ndarray:
         return _hashes(self.words)
 
-    def lang_sizes(self) -> np.ndarray:
-        return np.bincount(self.lang, minlength=len(self.langs))
-
     def phrases(self, longest: int, keep) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(length, first places, counts) of the phrases that ``keep(first places, length, counts)`` lets pass.
 
@@ -130,22 +140,17 @@ def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.R
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     """The rows of one task in shards of ``SHARD_BYTES`` to twice that, so that none is too small to tell what is frequent."""
-    held: list[tuple[pa.RecordBatch, int]] = []
-
-    def closed(slices: list) -> Shard:
-        table = pa.Table.from_batches([x for x, _ in slices])
-        text, lang = (table.column(c).cast(kind).combine_chunks() for c, kind in (("text", pa.large_string()), ("lang", pa.string())))
-        return Shard(text, lang)
-
-    for piece in _slices(batches, SHARD_BYTES // 16):
+    held: list[pa.RecordBatch] = []
+    sizes: list[int] = []
+    for piece, size in _slices(batches, SHARD_BYTES // 16):
         held.append(piece)
-        sizes = np.cumsum([n for _, n in held])
-        if sizes[-1] >= 2 * SHARD_BYTES:
-            cut = int(np.searchsorted(sizes, SHARD_BYTES)) + 1
-            shard, held = held[:cut], held[cut:]
-            yield closed(shard)
+        sizes.append(size)
+        if sum(sizes) >= 2 * SHARD_BYTES:
+            cut = int(np.searchsorted(np.cumsum(sizes), SHARD_BYTES)) + 1
+            full, held, sizes = held[:cut], held[cut:], sizes[cut:]
+            yield Shard(full)
     if held:
-        yield closed(held)
+        yield Shard(held)
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
