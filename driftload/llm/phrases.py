@@ -28,7 +28,9 @@ from driftload.session import materialize
 #: Bits of the candidate bitmap: 16 MB, whatever the corpus.
 SLOTS = 1 << 27
 #: Least bytes of text in a shard, as far as its task has them.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
+#: Rows sent to Spark at once.
+SENT = 50_000
 
 #: What a byte is to the splitter: 0 part of a word, 1 blank between words, 2 end of a piece.
 KIND = np.zeros(256, np.uint8)
@@ -166,7 +168,8 @@ def _miner(totals: dict[str, int], support: int, longest: int):
             shares = [(support - 1) * int(n) // max(1, totals[x]) + 1 for x, n in zip(shard.langs.to_pylist(), shard.lang_sizes())]
             need = np.array(shares, np.int64)
             for length, at, _ in shard.phrases(longest, lambda at, _, counts: counts >= need[shard.lang[at]]):
-                yield pa.RecordBatch.from_arrays([pa.array(np.unique(shard.slots(at, length)))], names=["slot"])
+                for i in range(0, len(at), SENT):
+                    yield pa.RecordBatch.from_arrays([pa.array(shard.slots(at[i : i + SENT], length))], names=["slot"])
             del shard
 
     return mined
@@ -181,9 +184,11 @@ def _counter(bitmap, longest: int):
                 slots = shard.slots(at, length)
                 return (bits[slots >> 3] >> (slots & 7)) & 1 == 1
 
-            for length, at, counts in shard.phrases(longest, candidate):
-                columns = [shard.langs.take(pa.array(shard.lang[at])), shard.spelled(at, length), pa.array(np.full(len(at), length, np.int32)), pa.array(counts)]
-                yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "length", "f"])
+            for length, places, counts in shard.phrases(longest, candidate):
+                for i in range(0, len(places), SENT):
+                    at = places[i : i + SENT]
+                    columns = [shard.langs.take(pa.array(shard.lang[at])), shard.spelled(at, length), pa.array(np.full(len(at), length, np.int32)), pa.array(counts[i : i + SENT])]
+                    yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "length", "f"])
             del shard, candidate
 
     return counted
