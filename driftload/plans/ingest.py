@@ -23,7 +23,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -329,9 +329,14 @@ def run_commit(
     if earlier_locks is not None:
         held = earlier_locks if held is None else held.unionByName(earlier_locks)
     decisions = adm.decide(candidates, held)
+    admitted = decisions.where(F.col("decision") == adm.ADMITTED)
+    if landing.lines is None:
+        # Stored files are opened once, and only those admitted.
+        admitted = materialize(admitted, "admitted")
+        landing = replace(landing, lines=materialize(landing.read_lines(admitted), "lines"))
     # Admitted objects with their split headers, one row per file, written
     # once: the line scan and the lock rows both read it.
-    admitted = records.headed_files(landing, decisions.where(F.col("decision") == adm.ADMITTED))
+    admitted = records.headed_files(landing, admitted)
 
     keyed = records.keyed_lines(landing, files=admitted).persist(StorageLevel.MEMORY_AND_DISK)
     earlier = recent_keys(wh, commit_id, earlier_since) if keep_state else None
@@ -369,18 +374,21 @@ def run_commit(
         if on_write is not None:
             on_write(table)
 
-    for _, target, dead in setup.feeds:
+    # Several feeds may share a table: it is written once, with the rows of all of them.
+    for table in setup.tables:
         # a retry may route no row to a table that the first attempt wrote to
-        for table in (target, dead):
-            if not first_attempt and (per_poll or not counts[f"rows:{table}"]):
-                wh.clear_commit(table, commit_id)
-        if counts[f"rows:{target}"]:
-            rows = routed.where((F.col("route") == ACCEPTED) & (F.col("table_name") == target))
-            write(target, rows.select(*validate.target_row(F.col("stamped"), setup.schemas[target]), "discovered_at"))
-        if counts[f"rows:{dead}"]:
-            rows = routed.where(F.col("route").isin(REFUSED, MALFORMED) & (F.col("table_name") == dead))
-            write(dead, rows.where(F.col("table_row").isNotNull()).select("table_row", "failure_reason", "discovered_at"))
-    if any(counts[f"rows:{dead}"] for _, _, dead in setup.feeds):
+        if not first_attempt and (per_poll or not counts[f"rows:{table}"]):
+            wh.clear_commit(table, commit_id)
+        if not counts[f"rows:{table}"]:
+            continue
+        rows = routed.where(F.col("table_name") == table)
+        if table in setup.schemas:
+            accepted = rows.where(F.col("route") == ACCEPTED)
+            write(table, accepted.select(*validate.target_row(F.col("stamped"), setup.schemas[table]), "discovered_at"))
+        else:
+            letters = rows.where(F.col("route").isin(REFUSED, MALFORMED) & F.col("table_row").isNotNull())
+            write(table, letters.select("table_row", "failure_reason", "discovered_at"))
+    if counts["malformed"] or counts["refused"]:
         log_dead_letters(routed)
     if keep_state:
         seen = routed.where(F.col("route") == SEEN).select("feed_name", "dedup_key", F.col("discovered_at").alias("seen_at"))

@@ -16,6 +16,7 @@ and each data line to its object, which every other operator starts from.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,9 +45,10 @@ class Landing:
     feeds: DataFrame
     columns: DataFrame
     objects: DataFrame
-    lines: DataFrame
-    locks: DataFrame
+    lines: DataFrame | None
+    locks: DataFrame | None
     match: FeedMatch | None = None  # prepared once for many polls; read from ``feeds`` when absent
+    read_lines: Callable[[DataFrame], DataFrame] | None = None  # reads the lines of admitted objects where ``lines`` is None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Landing":
@@ -93,8 +95,8 @@ def feed_settings(feeds: DataFrame) -> DataFrame:
     )
 
 
-def feed_match(feeds: DataFrame) -> FeedMatch:
-    """Match objects to the first feed (by name) whose glob matches ``gs://bucket/path``.
+def feed_match(feeds: DataFrame, uri: Column | None = None) -> FeedMatch:
+    """Match objects to the first feed (by name) whose glob matches ``uri``, by default ``gs://bucket/path``.
 
     The feed options are job configuration,
     one row per configured feed, so their globs are read once and compiled
@@ -104,7 +106,7 @@ def feed_match(feeds: DataFrame) -> FeedMatch:
     """
     settings = feed_settings(feeds)
     globs = settings.select("feed_name", "glob_regex").orderBy("feed_name").collect()
-    uri = text.object_uri(F.col("bucket"), F.col("object_path"))
+    uri = text.object_uri(F.col("bucket"), F.col("object_path")) if uri is None else uri
     match = F.lit(None).cast("string")
     for row in reversed(globs):
         match = F.when(F.regexp_like(uri, F.lit(row.glob_regex)), F.lit(row.feed_name)).otherwise(match)
