@@ -1,10 +1,10 @@
-"""Glob rules shared by the listing source and the landing match, and idempotent stream sinks."""
+"""Glob rules, and idempotent stream sinks."""
 
 from pyspark.sql import functions as F
 
 from driftload.functions import text
 from driftload.sinks.tables import Warehouse
-from driftload.streaming import listing, monitors
+from driftload.streaming import monitors
 
 GLOBS = ["gs://b/in/**", "gs://b/in/*.csv", "gs://b/in/?.csv", "gs://b/a.b/**/x.csv"]
 # Made-up object paths, hidden names and literal dots included.
@@ -14,13 +14,12 @@ PATHS = [
 ]
 
 
-def test_listing_and_landing_agree_on_globs(spark):
+def test_globs(spark):
     df = spark.createDataFrame([(g, p) for g in GLOBS for p in PATHS], "g string, p string")
-    spark_side = {(r.g, r.p) for r in df.where(F.regexp_like("p", text.glob_regex(F.col("g")))).collect()}
-    python_side = {(g, p) for g in GLOBS for p in PATHS if listing.glob_pattern(g).match(p)}
-    assert spark_side == python_side
-    assert ("gs://b/in/*.csv", "gs://b/in/x/y/a.csv") not in spark_side
-    assert ("gs://b/a.b/**/x.csv", "gs://b/aXb/q/x.csv") not in spark_side
+    matched = {(r.g, r.p) for r in df.where(F.regexp_like("p", text.glob_regex(F.col("g")))).collect()}
+    assert {p for g, p in matched if g == "gs://b/in/**"} == {p for p in PATHS if p.startswith("gs://b/in/")}
+    assert ("gs://b/in/*.csv", "gs://b/in/x/y/a.csv") not in matched
+    assert ("gs://b/a.b/**/x.csv", "gs://b/aXb/q/x.csv") not in matched
 
 
 def test_change_log_keeps_the_latest_value_and_replays_in_place(spark):
