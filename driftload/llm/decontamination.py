@@ -6,8 +6,10 @@ passages are projected onto the leading singular vectors of the whole corpus
 and the benchmark, found by a randomised decomposition whose passes are
 distributed sums. Passages close to an item in that space are candidates, and so
 are those that hold a few of its words in a row: an item of common words lies far
-from a passage with rare ones, even from its own copy. The longest common subsequence with the item then tells copies and paraphrases from
-texts on the same subject, and loose paraphrases must hold the item's answer, too.
+from a passage with rare ones, even from its own copy. Within a candidate, the longest common subsequence of the item and any
+stretch of text not much longer than the item tells copies and paraphrases from texts on the same subject. Loose
+paraphrases must hold the item's answer there, too, and short items must be copied word for word: their
+words turn up in order in texts that have nothing to do with them.
 """
 
 from __future__ import annotations
@@ -24,6 +26,12 @@ from driftload.llm.words import blocks, mixed
 from driftload.session import materialize
 
 PIECE_WORDS = 64
+#: Passages overlap by half, so every piece lies whole in one of them.
+PASSAGE_WORDS = 2 * PIECE_WORDS
+#: A copy may be longer than its item by this share of it.
+SPREAD = 0.5
+#: Items of fewer words count only as exact copies.
+SHORT_WORDS = 10
 RANK, EXTRA = 32, 8
 #: Weight of a term that every document holds; no term has less, so every item has a direction.
 LEAST_WEIGHT = 0.1
@@ -39,11 +47,6 @@ class Benchmark:
     items: list[int]
     pieces: list[np.ndarray]
 
-    @property
-    def width(self) -> int:
-        """Passages overlap by half, so every piece lies whole in one of them."""
-        return 2 * max(16, max(map(len, self.pieces), default=16))
-
 
 def read_benchmark(rows: list) -> Benchmark:
     """The items (item_id, text) of one block; null and empty texts have no pieces."""
@@ -178,11 +181,11 @@ def singular_vectors(encoded: DataFrame, kind, idf: np.ndarray, bench: Benchmark
     Randomised range finding: random directions are multiplied by the matrix and its transpose
     ``passes`` times. The benchmark's rows together weigh as much as the documents', so its own directions take part.
     """
-    own = _vectors(bench.pieces, idf, bench.width)
+    own = _vectors(bench.pieces, idf, PASSAGE_WORDS)
     basis = np.linalg.qr(np.random.default_rng(3).normal(size=(len(idf), min(RANK + EXTRA, len(idf)))))[0].astype(np.float32)
     for _ in range(passes):
         sums = np.zeros(basis.shape)
-        terms = encoded.select("codes").mapInArrow(_products(kind, idf, bench.width, basis), "term long, product array<double>")
+        terms = encoded.select("codes").mapInArrow(_products(kind, idf, PASSAGE_WORDS, basis), "term long, product array<double>")
         for r in terms.groupBy("term").agg(F.array(*(F.sum(F.col("product")[i]) for i in range(basis.shape[1]))).alias("product")).toLocalIterator():
             sums[r.term] = r.product
         items = np.zeros(basis.shape)
@@ -211,6 +214,26 @@ def common_subsequence(where: dict[int, int], size: int, b: np.ndarray) -> int:
     return size - row.bit_count()
 
 
+def closest(where: dict[int, int], size: int, words: np.ndarray, least: float) -> tuple[float, int, int]:
+    """(share, begin, end) of the stretch of ``words`` that has most of an item of ``size`` words in its order; 0 below ``least``.
+
+    Stretches are longer than the item by ``SPREAD`` at most; those of items under ``SHORT_WORDS`` are not longer at all.
+    """
+    span = size if size < SHORT_WORDS else int(size * (1 + SPREAD))
+    least = 1.0 if size < SHORT_WORDS else least
+    own = np.array([x in where for x in words.tolist()])
+    count = np.concatenate(([0], np.cumsum(own)))
+    ends = np.minimum(np.arange(len(words)) + span, len(words))
+    best = (0.0, 0, 0)
+    for i in np.flatnonzero(own & (count[ends] - count[:-1] >= least * size)).tolist():
+        share = common_subsequence(where, size, words[i : ends[i]]) / size
+        if share >= least and share > best[0]:
+            best = (share, i, int(ends[i]))
+            if share == 1:
+                break
+    return best
+
+
 def _run_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """A hash of every ``n`` elements in a row."""
     size = max(0, len(words) - n + 1)
@@ -256,7 +279,7 @@ class Runs:
 
 
 def _searcher(kind, idf: np.ndarray, bench: Benchmark, basis: np.ndarray, cosine: float, copied: float, paraphrased: float):
-    own = _vectors(bench.pieces, idf, bench.width)
+    own = _vectors(bench.pieces, idf, PASSAGE_WORDS)
     latent = np.zeros((len(bench.pieces), basis.shape[1]), np.float32)
     np.add.at(latent, own.doc, own.times(basis))
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
@@ -269,9 +292,9 @@ def _searcher(kind, idf: np.ndarray, bench: Benchmark, basis: np.ndarray, cosine
     answers = [set(sorted(p[-len(p) // 3 :].tolist(), key=lambda t: -idf[t])[:3]) for p in bench.pieces]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, step = Runs(bench.pieces), bench.width // 2
+        runs, step = Runs(bench.pieces), PASSAGE_WORDS // 2
         for batch, codes in _batches_of_codes(batches, kind):
-            x = _vectors(codes, idf, bench.width)
+            x = _vectors(codes, idf, PASSAGE_WORDS)
             y = x.times(basis)
             near = (y @ latent.T) >= cosine * np.linalg.norm(y, axis=1, keepdims=True)
             halves = max((len(c) for c in codes), default=0) // step + 1
@@ -281,14 +304,15 @@ def _searcher(kind, idf: np.ndarray, bench: Benchmark, basis: np.ndarray, cosine
             best: dict[tuple[int, int], float] = {}
             held = np.zeros(len(idf), bool)
             for row in np.flatnonzero(near.any(1)):
-                passage = codes[x.doc[row]][x.begin[row] : x.begin[row] + bench.width]
+                # a copy that begins in the first half may end a little after the passage
+                passage = codes[x.doc[row]][x.begin[row] : x.begin[row] + PASSAGE_WORDS + int(PIECE_WORDS * SPREAD)]
                 held[passage] = True
                 held[0] = False
                 some = np.flatnonzero(near[row])
                 # no subsequence is longer than the number of words that the passage holds at all
                 for q in some[held[padded[some]].sum(1) >= paraphrased * length[some]]:
-                    share = common_subsequence(where[q], int(length[q]), passage) / int(length[q])
-                    if share >= copied or share >= paraphrased and held[list(answers[q])].all():
+                    share, begin, end = closest(where[q], int(length[q]), passage, paraphrased)
+                    if share >= copied or share and answers[q] <= set(passage[begin:end].tolist()):
                         key = (int(x.doc[row]), bench.items[q])
                         best[key] = max(best.get(key, 0.0), share)
                 held[passage] = False
@@ -302,8 +326,8 @@ def _searcher(kind, idf: np.ndarray, bench: Benchmark, basis: np.ndarray, cosine
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3, copied: float = 0.7, paraphrased: float = 0.55, block_items: int = 20_000) -> DataFrame:
     """(doc_id, text_id, item_id, overlap) for each document of ``docs`` (doc_id, text, ...) that holds an item of ``benchmark`` (item_id, text).
 
-    ``overlap`` is the share of the item's words that follow in the same order within one passage of
-    the document, with A-Z lower-cased. From ``copied`` on the item counts as leaked, from
+    ``overlap`` is the share of the item's words that follow in the same order within a stretch of the
+    document at most half longer than the item, with A-Z lower-cased. Items of under ten words must be held whole, word for word. From ``copied`` on the item counts as leaked, from
     ``paraphrased`` on if the passage also holds the telling words of its end. Items are searched in blocks of
     ``block_items``, each against all documents, which bounds what every task is sent. Null and empty
     texts match nothing; ``text_id`` is ``xxhash64(text)``, so rows that share an id stay apart.
@@ -322,7 +346,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3,
         for r in encoded.select("codes").mapInArrow(_document_counts(kind, len(bench.terms)), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
             counts[r.term] = r.n
         share = (counts + 1) / (counts[0] + 1)
-        idf = np.maximum(-np.log(share), LEAST_WEIGHT).astype(np.float32) if counts[0] >= 100 else np.ones(len(counts), np.float32)
+        idf = np.maximum(-np.log(share), LEAST_WEIGHT).astype(np.float32)
         idf[0] = 0
         basis = singular_vectors(encoded, kind, idf, bench)
         hits = encoded.mapInArrow(_searcher(kind, idf, bench, basis, cosine, copied, paraphrased), "doc_id long, text_id long, item_id long, overlap double")

@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import defaultdict
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -151,6 +152,53 @@ def test_leaks_of_common_words_are_found(spark):
     assert found == {(i, 1) for i in range(0, 298, 3)} | {(298, 2), (299, 2)}
 
 
+def test_only_holders_of_short_common_items_are_found(spark):
+    """Made-up texts of few common words: an item's words are easily found in order, but only a real copy counts."""
+    rng = random.Random(8)
+    words = [f"common{i}" for i in range(40)]
+    texts = [[rng.choice(words) for _ in range(rng.randrange(20, 300))] for _ in range(300)]
+    items = [[rng.choice(words) for _ in range(rng.randrange(4, 9))] for _ in range(20)]
+    for i, item in enumerate(items[:5]):
+        texts[i][7:7] = item
+    holds = lambda text, item: any(text[i : i + len(item)] == item for i in range(len(text)))
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if holds(text, item)}
+    table = lambda rows, key: spark.createDataFrame([(i, " ".join(x)) for i, x in rows], f"{key} long, text string")
+    docs, long = table(enumerate(texts), "doc_id"), (99, [f"other{i}" for i in range(60)])
+    for rows in (list(enumerate(items)), [*enumerate(items), long]):
+        assert {(r.doc_id, r.item_id) for r in leaked_passages(docs, table(rows, "item_id")).collect()} == expected
+    few = leaked_passages(docs.filter("doc_id < 5"), table([(0, items[0])], "item_id"))
+    assert {(r.doc_id, r.item_id) for r in few.collect()} == {x for x in expected if x[0] < 5 and x[1] == 0}
+
+
+def test_leaks_match_a_search_of_every_stretch(spark, data_root):
+    """Every item against every stretch of every document, by a plain common subsequence."""
+    docs = documents(spark, data_root, "sf0.001")
+    bench = spark.read.parquet(os.path.join(data_root, "sf0.001", "benchmark.parquet"))
+    split = lambda text: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+    def common(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            new = [0]
+            for j, y in enumerate(b):
+                new.append(row[j] + 1 if x == y else max(row[j + 1], new[j]))
+            row = new
+        return row[-1]
+
+    items = {r.item_id: split(r.text) for r in bench.collect()}
+    expected = set()
+    for r in docs.collect():
+        text = split(r.text)
+        for item, words in items.items():
+            held, span = set(words), len(words) * 3 // 2
+            inside = [0, *accumulate(w in held for w in text)]
+            starts = (i for i, w in enumerate(text) if w in held and inside[min(len(text), i + span)] - inside[i] >= 0.7 * len(words))
+            if any(common(words, text[i : i + span]) >= 0.7 * len(words) for i in starts):
+                expected.add((r.doc_id, item))
+    found = {(r.doc_id, r.item_id) for r in leaked_passages(docs, bench).filter("overlap >= 0.7").collect()}
+    assert found == expected and expected
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = spark.createDataFrame(ODD, SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
