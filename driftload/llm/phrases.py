@@ -95,7 +95,7 @@ class Shard:
         code = np.full(len(at) + 1, -1, np.int32)
         key = self.lang.astype(np.int64) * max(1, len(self.words)) + self.word
         for length in range(1, longest + 1):
-            _, first, same, counts = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+            first, same, counts = _groups(key)
             good = keep(at[first], length, counts)
             yield length, at[first][good], counts[good]
             passed = good[same]
@@ -104,7 +104,9 @@ class Shard:
             code[at] = same
             longer = (code[at + 1] >= 0) & (self.room[at] >= length)
             at = at[longer]
-            key = same[longer] * max(1, len(self.words)) + self.word[at + length]
+            key = same[longer].astype(np.int64)
+            key *= max(1, len(self.words))
+            key += self.word[at + length]
 
     def slots(self, at: np.ndarray, length: int) -> np.ndarray:
         """The bit of the candidate bitmap for each phrase of ``length`` words at the given places."""
@@ -119,6 +121,19 @@ class Shard:
         return pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())).cast(pa.large_string()).cast(pa.string())
 
 
+def _groups(key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First place of each distinct value, the number of every element's value, and counts; ``np.unique`` takes twice the memory."""
+    order = np.argsort(key, kind="stable")
+    held = key[order]
+    new = np.ones(len(key), bool)
+    np.not_equal(held[1:], held[:-1], out=new[1:])
+    del held
+    edges = np.flatnonzero(new)
+    same = np.empty(len(key), np.int32)
+    same[order] = np.cumsum(new, dtype=np.int32) - 1
+    return order[edges], same, np.diff(edges, append=len(key))
+
+
 def _hashes(values: pa.Array) -> np.ndarray:
     return pd.util.hash_array(np.array([*values.to_pylist(), ""], object)[:-1], categorize=False)
 
