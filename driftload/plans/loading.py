@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from driftload.functions import text
 from driftload.functions.time import utc_day
 from driftload.operators import admission as adm
-from driftload.operators import records, sessions, validate
+from driftload.operators import merge, records, sessions, validate
 from driftload.plans import ingest
 from driftload.sinks.tables import COMMIT, Warehouse, write_dead_letters
 from driftload.sources.landing import Landing, feed_objects
@@ -255,6 +255,26 @@ def ingest_batch(spark: SparkSession, data_dir: str, wh: Warehouse | None = None
     return ingest.ingest_batch(spark, wh, landing).written
 
 
+ARRIVAL = ("discovered_at", "object_path", "generation", "line_no")
+
+
+def accepted_deltas(landing: Landing, commit: ingest.Commit, schema: list[tuple[str, str]], table: str) -> DataFrame:
+    """The rows that a commit wrote to ``table``, typed, with the columns of ``ARRIVAL`` that order them."""
+    rows = commit.routed.where((F.col("route") == ingest.ACCEPTED) & (F.col("table_name") == table))
+    rows = rows.select("file_id", "line_no", "discovered_at", *validate.target_row(F.col("stamped"), schema))
+    return rows.join(landing.objects.select("file_id", "object_path", "generation"), "file_id")
+
+
+def merge_contact_deltas(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """One current row per contact from all deltas that the ingest loads."""
+    wh, landing = _prepared(spark, data_dir, wh)
+    table, key = "crm.contact_deltas", "contact_id"
+    schema = ingest._target_schema(wh, landing.columns, table)
+    deltas = accepted_deltas(landing, ingest.ingest_batch(spark, wh, landing), schema, table)
+    states = merge.delta_states(deltas, key, ARRIVAL, [name for name, _ in schema if name != key])
+    return merge.current_rows(states, key)
+
+
 def record_locks(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """The locks an ingest run writes after both outputs, one per admitted stem."""
     wh, landing = _prepared(spark, data_dir, wh)

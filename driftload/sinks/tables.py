@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 log = logging.getLogger("driftload")
 
 COMMIT = "commit_id"
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 class MissingTableError(RuntimeError):
@@ -96,6 +97,13 @@ class Warehouse:
             if value == commit_id or value.startswith(f"{commit_id}.p"):
                 self.spark.sql(f"ALTER TABLE {self.ident(name)} DROP IF EXISTS PARTITION ({COMMIT} = '{value}')")
 
+    def replace_commits(self, name: str, rows: DataFrame, commits: Sequence[str]) -> None:
+        """Make ``rows``, which carry their ``commit_id``, all that the table holds of ``commits``."""
+        self.write_commit(name, rows, "")
+        held = {r[COMMIT] for r in rows.select(COMMIT).distinct().collect()}
+        for commit in set(commits) - held:
+            self.spark.sql(f"ALTER TABLE {self.ident(name)} DROP IF EXISTS PARTITION ({COMMIT} = '{commit}')")
+
     def write_commit(self, name: str, rows: DataFrame, commit_id: str) -> None:
         """Replace the table's ``commit_id`` partition with ``rows`` (matched by column name).
 
@@ -110,11 +118,14 @@ class Warehouse:
             rows.select(*cols).write.insertInto(self.ident(name))
             return
         if COMMIT in rows.columns:
-            (
-                rows.select(*cols, COMMIT)
-                .write.option("partitionOverwriteMode", "dynamic")
-                .insertInto(self.ident(name), overwrite=True)
-            )
+            # ``insertInto`` takes no options: without this setting it would replace the whole table.
+            conf = rows.sparkSession.conf
+            before = conf.get(OVERWRITE_MODE)
+            conf.set(OVERWRITE_MODE, "dynamic")
+            try:
+                rows.select(*cols, COMMIT).write.insertInto(self.ident(name), overwrite=True)
+            finally:
+                conf.set(OVERWRITE_MODE, before)
             return
         # The view lives in the rows' own session, which differs from
         # ``self.spark`` inside a streaming micro-batch.
