@@ -5,7 +5,8 @@ are mostly of one kind: paragraphs of an article share a path, and so do the
 entries of a menu. A path is scored by the text and punctuation that its pieces
 hold on average. Scores are smoothed over paths with a common parent and fused
 with the score of the container they lie in; the pieces of all paths above the
-threshold are the content.
+threshold are the content. Names in class, id and role are one more sign: what they
+call a menu or a comment is left out, unless that leaves no text at all.
 """
 
 from __future__ import annotations
@@ -31,20 +32,36 @@ ASIDE_WORDS = frozenset(
     "navbar navigation newsletter notice notices popup promo promoted related search share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget complementary contentinfo".split()
 )
-#: Elements around the article itself, whose names tell of the page's layout.
-NEVER_ASIDE = frozenset("html body main article".split())
+#: A name that begins with one of these tells what an element has beside it, not what it is.
+LAYOUT_WORDS = frozenset("has with without no is show hide".split())
+#: Elements around the article itself: their names count less than those of others, and less than all tags.
+AROUND = frozenset("html body main article".split())
+NAMED_AROUND, NAMED, ASIDE = 1, 2, 3
 CONTAINERS = frozenset("article main section div td body html".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
-def _pieces(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
-    """(path, block, text) of each piece outside boilerplate; pieces of one block belong to one line of text."""
-    path: list[tuple[str, bool]] = []  # tag, whether it or a parent is boilerplate
+def _named_aside(attributes: str) -> bool:
+    for name in (name for found in NAMES.findall(attributes) for name in "".join(found).lower().split()):
+        words = re.findall("[a-z]+", name)
+        if words and words[0] not in LAYOUT_WORDS and not ASIDE_WORDS.isdisjoint(words):
+            return True
+    return False
+
+
+def _pieces(page: str) -> Iterator[tuple[tuple[str, ...], int, str, int]]:
+    """(path, block, text, doubt) of each piece outside boilerplate elements; pieces of one block belong to one line of text.
+
+    ``doubt`` is what names say against the piece: 0, ``NAMED_AROUND`` or ``NAMED``. Articles are numbered in their paths.
+    """
+    path: list[tuple[str, int]] = []  # tag, and the most that speaks against it and its parents
+    numbers: dict[int, int] = {}
     block, at = 0, 0
     for m in [*MARKUP.finditer(page), None]:
         text = page[at : m.start() if m else len(page)]
-        if text and not (path and path[-1][1]):
-            yield tuple(tag for tag, _ in path), block, html.unescape(text)
+        doubt = path[-1][1] if path else 0
+        if text and doubt < ASIDE:
+            yield tuple(tag if tag != "article" else f"article {numbers[i]}" for i, (tag, _) in enumerate(path)), block, html.unescape(text), doubt
         if not m:
             return
         at = m.end()
@@ -62,13 +79,16 @@ def _pieces(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
                 open_ = [i for i, (name, _) in enumerate(path) if name in CLOSED_BY_BLOCK]
                 if open_ and all(name in INLINE or name in CLOSED_BY_BLOCK for name, _ in path[open_[-1] :]):
                     del path[open_[-1] :]
-            words = {w for found in NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-            path.append((tag, bool(path and path[-1][1]) or tag in ASIDE_TAGS or (tag not in NEVER_ASIDE and bool(words & ASIDE_WORDS))))
+            numbers[len(path)] = at
+            named = (NAMED_AROUND if tag in AROUND else NAMED) if _named_aside(m[4]) else 0
+            path.append((tag, max(path[-1][1] if path else 0, ASIDE if tag in ASIDE_TAGS else named)))
 
 
 def main_text(page: str, threshold: float = 0.2) -> str:
     """The article of a page: white space inside a block is one space, blocks are joined by one space."""
-    pieces = [(path, block, text) for path, block, text in _pieces(page)]
+    found = list(_pieces(page))
+    least = min((doubt for _, _, text, doubt in found if text.strip()), default=0)
+    pieces = [(path, block, text) for path, block, text, doubt in found if doubt <= least]
     length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
     for path, _, text in pieces:
         if size := len(text.strip()):
@@ -80,7 +100,7 @@ def main_text(page: str, threshold: float = 0.2) -> str:
     ratio = {p: length[p] / count[p] * (1 + marks[p] / count[p]) for p in count}
 
     def container(path: tuple[str, ...]) -> tuple[str, ...]:
-        while path and path[-1] not in CONTAINERS:
+        while path and path[-1].partition(" ")[0] not in CONTAINERS:
             path = path[:-1]
         return path
 
@@ -94,8 +114,9 @@ def main_text(page: str, threshold: float = 0.2) -> str:
     def holder(path: tuple[str, ...]) -> tuple[str, ...]:
         """The article or main element around a path with all its containers, or else the path's own container."""
         for tag in ("article", "main"):
-            if tag in path:
-                return path[: path.index(tag) + 1]
+            for i, name in enumerate(path):
+                if name.partition(" ")[0] == tag:
+                    return path[: i + 1]
         return container(path)
 
     # fuse: a path inside the container that holds most of the scored text stands or falls with it
@@ -104,8 +125,11 @@ def main_text(page: str, threshold: float = 0.2) -> str:
         mass[holder(p)] += smooth[p] * length[p]
     best = max(mass, key=mass.get)
     top = max(smooth[p] for p in smooth if holder(p) == best)
-    marked = {"article", "main"} & set(best)
-    content = {p for p in smooth if p[: len(best)] == best or (not marked and smooth[p] >= threshold * top)}
+    marked = bool(best) and best[-1].partition(" ")[0] in ("article", "main")
+    # a container of short links only is a menu, wherever it stands
+    linked = {c: all("a" in p for p in smooth if container(p) == c) for c in {container(p) for p in smooth}}
+    menu = {p for p in smooth if linked[container(p)] and container(p) != best and smooth[p] < threshold * top}
+    content = {p for p in smooth if p not in menu and (p[: len(best)] == best or (not marked and smooth[p] >= threshold * top))}
 
     blocks: dict[int, list[str]] = defaultdict(list)
     for path, block, text in pieces:

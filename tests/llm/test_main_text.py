@@ -39,6 +39,31 @@ def test_names_of_the_page_and_article_do_not_hide_them():
         assert main_text(page) == "A story, told here. A picture."
 
 
+def test_layout_names_do_not_hide_content():
+    story = "<p>A story, told here at some length, with all its parts.</p>"
+    text = "A story, told here at some length, with all its parts."
+    assert main_text(f'<body><div class="content with-sidebar">{story}</div><div class="sidebar">More, and more, of it.</div></body>') == text
+    assert main_text(f'<article><h1>Title</h1><div class="entry-content has-social">{story}</div><div class="social-links">Send, or share.</div></article>') == f"Title {text}"
+    assert main_text(f'<body><div id="share">{story}</div></body>') == text
+
+
+def test_other_articles_are_left_out():
+    story = "<p>A story, told here at some length, with all its parts.</p>" * 2
+    text = " ".join(["A story, told here at some length, with all its parts."] * 2)
+    long = "<p>I have read it, twice, and liked it, though my sister, who reads more, did not.</p>" * 9
+    for other in (f'<article class="comment">{long}</article>', f'<article class="teaser related">{long}</article>', "<article><p>Another story, in short.</p></article>"):
+        assert main_text(f"<body><main><article>{story}</article>{other}</main></body>") == text
+
+
+def test_scores_find_a_menu_without_a_name():
+    """Containers of one article without names: only what their paths hold tells them apart."""
+    story = "<p>A story, told here at some length, with <a>all its parts</a>, and an end.</p>" * 3
+    page = f"<article><h1>Title</h1><div>{story}</div><section><p><a>Home</a></p><p><a>News</a></p></section></article>"
+    assert main_text(page).endswith("and an end.")
+    links = "<a>A long account, in a link of its own, of how it all began, and when.</a>"
+    assert main_text(f"<article>{story}<section>{links}</section></article>").endswith("and when.")
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "plain text"), (4, "u", "<p"), (5, "u", "<script>if (a<b) x()</script>"), (6, "u", "<p>" * 20_000 + "end")]
     pages = spark.createDataFrame([(*r, 1) for r in rows], "page_id long, url string, html string, text int")
