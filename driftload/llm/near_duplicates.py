@@ -242,15 +242,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     for r in sets.mapInArrow(_count_shingles, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).collect():
         frequency[r.counter] = r.n
     rare = sets.mapInArrow(_rare_shingles(frequency, percent), "rep long, p0 long, token long, place int, short boolean")
-    rare = rare.join(hubs, "rep", "left").join(classes.select("rep", "p0", F.col("n_shingles").alias("size")), ["rep", "p0"])
-    rare = materialize(rare.select("token", "place", "short", "size", "rep", F.coalesce("hub", "rep").alias("hub")), "rare")
+    rare = rare.join(hubs, "rep", "left").join(classes.select("rep", "p0", F.col("n_shingles").alias("size"), *SIGNATURE), ["rep", "p0"])
+    rare = materialize(rare.select("token", "place", "short", "size", "rep", F.coalesce("hub", "rep").alias("hub"), *SIGNATURE), "rare")
     x, y = rare.filter("short").alias("x"), rare.alias("y")
     bound = (F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) + 1) * (100 + percent)
     may_link = (F.col("x.hub") != F.col("y.hub")) & (F.col("x.rep") != F.col("y.rep")) & F.expr("x.size <= y.size")
     may_link &= (F.col("x.size") * 100 >= F.col("y.size") * percent) & (bound >= (F.col("x.size") + F.col("y.size")) * percent)
+    may_link &= _distance("x", "y") <= distance
     rest = x.join(y, (F.col("x.token") == F.col("y.token")) & may_link)
     rest = rest.select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
-    rest = confirmed(rest.join(a, "a").join(b, "b").filter(near()))
+    rest = confirmed(rest.join(a, "a").join(b, "b"))
 
     # texts that share an id belong together
     by_id = usable.join(classes.select(*identity, "rep"), identity).select("doc_id", "rep")
