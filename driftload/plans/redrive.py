@@ -79,7 +79,7 @@ def redrive(spark: SparkSession, wh: Warehouse, feeds: DataFrame, columns: DataF
 
 
 #: Names that later headers use for columns of the target tables.
-CORRECTED_NAMES = {"email_address": "email", "amount_eur": "amount", "﻿contact_id": "contact_id"}
+CORRECTED_NAMES = {"email_address": "email", "amount_eur": "amount", "\ufeffcontact_id": "contact_id"}
 
 
 def redrive_dead_letters(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
