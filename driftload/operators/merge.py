@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def delta_states(deltas: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def delta_states(deltas: DataFrame, key: str | list[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """(key, deltas, columns): the state of each key after ``deltas``; a later delta is larger by ``order``.
 
     A column's state is ``struct<at, value>`` of its last non-null value, or null. Empty strings are values.

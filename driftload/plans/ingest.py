@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
@@ -88,21 +88,16 @@ def stamp_source(survivors: DataFrame) -> DataFrame:
     return records.with_stamped_row(survivors)
 
 
-def route(
-    admitted: DataFrame,
+def row_outcomes(
     keyed: DataFrame,
     columns: DataFrame,
     earlier_keys: DataFrame | None = None,
     formatter: Formatter | None = None,
-    keep_state: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Per-line outcomes of a commit, one frame for every write and report.
+    """One row for each row that ``keyed`` lines give to a table: survivors, accepted or refused, and malformed lines.
 
-    ``route`` is ``accepted`` or ``refused`` for session survivors,
-    ``malformed`` for lines that could not be bound, ``file`` for one row
-    per admitted object (its line counts and its new lock), and (with
-    ``keep_state``) ``seen`` for the latest time of every key, which the next
-    stepwise commit reads.
+    ``keep`` names columns of the survivors, out of ``CARRY``, to return with them.
     """
     formatter = formatter or stamp_source
     malformed = keyed.where(F.col("failure_reason").isNotNull()).select(
@@ -115,8 +110,7 @@ def route(
         "failure_reason",
         records.malformed_line_row(F.col("raw"), F.col("source")).alias("table_row"),
     )
-    copies = sessions.copies(keyed)
-    survivors = sessions.survivors(copies, CARRY, earlier_keys)
+    survivors = sessions.survivors(sessions.copies(keyed), CARRY, earlier_keys)
     checked = validate.reject_split(formatter(survivors), columns)
     ok = F.col("failure_reason").isNull()
     kept = checked.select(
@@ -130,7 +124,27 @@ def route(
         F.when(~ok, F.col("row")).alias("table_row"),
         F.when(ok, F.col("stamped")).alias("stamped"),
         "dedup_key",
+        *keep,
     )
+    return kept.unionByName(malformed, allowMissingColumns=True)
+
+
+def route(
+    admitted: DataFrame,
+    keyed: DataFrame,
+    columns: DataFrame,
+    earlier_keys: DataFrame | None = None,
+    formatter: Formatter | None = None,
+    keep_state: bool = False,
+) -> DataFrame:
+    """Per-line outcomes of a commit, one frame for every write and report.
+
+    ``route`` is ``accepted`` or ``refused`` for session survivors,
+    ``malformed`` for lines that could not be bound, ``file`` for one row
+    per admitted object (its line counts and its new lock), and (with
+    ``keep_state``) ``seen`` for the latest time of every key, which the next
+    stepwise commit reads.
+    """
     counts = keyed.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count("failure_reason").alias("malformed_lines"),
@@ -142,9 +156,9 @@ def route(
         .fillna(0, ["data_lines", "malformed_lines", "copies"])
         .withColumn("route", F.lit(FILE))
     )
-    out = kept.unionByName(malformed, allowMissingColumns=True).unionByName(files, allowMissingColumns=True)
+    out = row_outcomes(keyed, columns, earlier_keys, formatter).unionByName(files, allowMissingColumns=True)
     if keep_state:
-        seen = sessions.latest_seen(copies).select(
+        seen = sessions.latest_seen(sessions.copies(keyed)).select(
             "feed_name", "dedup_key", F.col("t").alias("discovered_at"), F.lit(SEEN).alias("route")
         )
         out = out.unionByName(seen, allowMissingColumns=True)
@@ -381,13 +395,7 @@ def run_commit(
             wh.clear_commit(table, commit_id)
         if not counts[f"rows:{table}"]:
             continue
-        rows = routed.where(F.col("table_name") == table)
-        if table in setup.schemas:
-            accepted = rows.where(F.col("route") == ACCEPTED)
-            write(table, accepted.select(*validate.target_row(F.col("stamped"), setup.schemas[table]), "discovered_at"))
-        else:
-            letters = rows.where(F.col("route").isin(REFUSED, MALFORMED) & F.col("table_row").isNotNull())
-            write(table, letters.select("table_row", "failure_reason", "discovered_at"))
+        write(table, table_rows(routed, table, setup))
     if counts["malformed"] or counts["refused"]:
         log_dead_letters(routed)
     if keep_state:
@@ -399,6 +407,16 @@ def run_commit(
     return commit
 
 
+def table_rows(routed: DataFrame, table: str, setup: TableSetup) -> DataFrame:
+    """What ``routed`` gives to one table, in its columns and types."""
+    rows = routed.where(F.col("table_name") == table)
+    if table in setup.schemas:
+        accepted = rows.where(F.col("route") == ACCEPTED)
+        return accepted.select(*validate.target_row(F.col("stamped"), setup.schemas[table]), "discovered_at")
+    letters = rows.where(F.col("route").isin(REFUSED, MALFORMED) & F.col("table_row").isNotNull())
+    return letters.select("table_row", "failure_reason", "discovered_at")
+
+
 def log_dead_letters(routed: DataFrame) -> None:
     """Log every dead letter of this commit, on the executor that holds it."""
     rows = routed.where(F.col("route").isin(REFUSED, MALFORMED)).select("table_name", "failure_reason", "table_row")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from driftload.functions import text
 from driftload.functions.time import utc_day
 from driftload.operators import admission as adm
-from driftload.operators import merge, records, sessions, validate
+from driftload.operators import history, merge, records, sessions, validate
 from driftload.plans import ingest
 from driftload.sinks.tables import COMMIT, Warehouse, write_dead_letters
 from driftload.sources.landing import Landing, feed_objects
@@ -275,6 +275,16 @@ def merge_contact_deltas(spark: SparkSession, data_dir: str, wh: Warehouse | Non
     return merge.current_rows(states, key)
 
 
+def contact_history(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Every past state of each contact, with the period in which it held; file names are no part of a state."""
+    wh, landing = _prepared(spark, data_dir, wh)
+    table, key = "crm.contact_deltas", "contact_id"
+    schema = ingest._target_schema(wh, landing.columns, table)
+    deltas = accepted_deltas(landing, ingest.ingest_batch(spark, wh, landing), schema, table)
+    columns = [name for name, _ in schema if name not in (key, "source")]
+    return history.periods(history.changes(deltas, key, "discovered_at", ARRIVAL, columns), key)
+
+
 def record_locks(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """The locks an ingest run writes after both outputs, one per admitted stem."""
     wh, landing = _prepared(spark, data_dir, wh)

@@ -82,6 +82,10 @@ class Warehouse:
         )
         return True
 
+    def drop(self, name: str) -> None:
+        """Drop a table that this library made for its own use."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.ident(name)}")
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.ident(name))
 
