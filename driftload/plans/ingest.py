@@ -311,6 +311,7 @@ def run_commit(
     on_write: Callable[[str], None] | None = None,
     setup: TableSetup | None = None,
     first_attempt: bool = False,
+    rivals: DataFrame | None = None,
 ) -> Commit:
     """Run one commit of the ingest and write its outputs.
 
@@ -327,7 +328,9 @@ def run_commit(
     ``on_write`` is called with each table name after its write. ``setup``
     reuses table checks made once for a whole stream. ``first_attempt`` says
     that no earlier attempt of ``commit_id`` can have left rows, which saves
-    looking for them in every table.
+    looking for them in every table. ``rivals`` are objects of feeds that this
+    run doesn't load: they are neither read nor locked, but a stem that one of
+    them has taken stays taken.
     """
     if on_malformed not in ("dead_letter", "fail"):
         raise ValueError("on_malformed must be 'dead_letter' or 'fail'")
@@ -342,7 +345,11 @@ def run_commit(
     earlier_locks = ledger_locks(wh, commit_id) if use_ledger else None
     if earlier_locks is not None:
         held = earlier_locks if held is None else held.unionByName(earlier_locks)
-    decisions = adm.decide(candidates, held)
+    if rivals is None:
+        decisions = adm.decide(candidates, held)
+    else:
+        both = candidates.withColumn("rival", F.lit(False)).unionByName(rivals.withColumn("rival", F.lit(True)), allowMissingColumns=True)
+        decisions = adm.decide(both, held).where(~F.col("rival")).drop("rival")
     admitted = decisions.where(F.col("decision") == adm.ADMITTED)
     if landing.lines is None:
         # Stored files are opened once, and only those admitted.

@@ -7,9 +7,9 @@ job never see each other's tables.
 
 from __future__ import annotations
 
-import re
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -341,11 +341,11 @@ def retry_safe_write(spark: SparkSession, data_dir: str, wh: Warehouse | None =
     return out
 
 
-def check_feed_options(feed) -> None:
+def check_feed_options(spark: SparkSession, feed) -> None:
     """Fail early on unusable options: delimiter not a regular expression, non-positive poll or gap."""
-    try:
-        re.compile(feed.delimiter)
-    except re.error as bad:
+    try:  # by the rules of the engine that splits the lines
+        spark.sparkContext._jvm.java.util.regex.Pattern.compile(feed.delimiter)
+    except Py4JJavaError as bad:
         raise ValueError(f"feed {feed.feed_name}: delimiter {feed.delimiter!r} is not a valid regular expression") from bad
     if not feed.delimiter:
         raise ValueError(f"feed {feed.feed_name}: empty delimiter")
@@ -355,15 +355,24 @@ def check_feed_options(feed) -> None:
         raise ValueError(f"feed {feed.feed_name}: dedup interval must be positive")
 
 
-def ingest_feed(spark: SparkSession, wh: Warehouse, landing: Landing, feed_name: str) -> ingest.Commit:
-    """Launch the ingest for one feed from its options row, drained as a batch."""
+def checked_feed(spark: SparkSession, wh: Warehouse, landing: Landing, feed_name: str) -> tuple[Landing, DataFrame]:
+    """The landing zone as one feed sees it, and the other feeds' objects, which compete with its own for stems.
+
+    Fails unless the feed's options are usable and its target table exists.
+    """
     one = landing.only_feed(feed_name)
     rows = one.feeds.collect()
     if len(rows) != 1:
         raise ValueError(f"no single feed named {feed_name}")
-    check_feed_options(rows[0])
+    check_feed_options(spark, rows[0])
     wh.require(rows[0].output_table)
-    return ingest.ingest_batch(spark, wh, one)
+    return one, adm.candidate_objects(landing).where(F.col("feed_name") != feed_name)
+
+
+def ingest_feed(spark: SparkSession, wh: Warehouse, landing: Landing, feed_name: str, **options) -> ingest.Commit:
+    """Launch the ingest for one feed from its options row, drained as a batch; ``start_feed_stream`` runs it as a stream."""
+    one, rivals = checked_feed(spark, wh, landing, feed_name)
+    return ingest.ingest_batch(spark, wh, one, rivals=rivals, **options)
 
 
 def ingest_feed_entry(spark: SparkSession, data_dir: str, feed_name: str = "payments", wh: Warehouse | None = None) -> DataFrame:
