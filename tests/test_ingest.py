@@ -123,3 +123,17 @@ def test_two_appends_keep_both_sets_of_rows(spark, sf):
     wh = Warehouse.isolated(spark)
     first = loading.append_target(spark, sf, wh=wh).count()
     assert loading.append_target(spark, sf, wh=wh).count() == 2 * first > 0
+
+
+def test_polls_written_together_make_a_file_each_and_stale_ones_go(spark):
+    """Rows of ten polls spread over eight tasks; a retry has no rows for the last poll."""
+    wh = Warehouse.isolated(spark)
+    wh.create("t.polls", [("a", "STRING")])
+    polls = F.concat(F.lit("run.p"), (F.col("id") % 10).cast("string")).alias("commit_id")
+    rows = spark.range(0, 800, 1, 8).select(F.col("id").cast("string").alias("a"), polls)
+    wh.write_commit("t.polls", rows, "run")
+    assert len(wh.table("t.polls").inputFiles()) == 10
+    wh.clear_commit("t.polls", "run", {f"run.p{i}" for i in range(9)})
+    assert wh.table("t.polls").count() == 720
+    wh.write_commit("t.polls", rows.where("commit_id != 'run.p9'"), "run")
+    assert wh.table("t.polls").count() == 720
