@@ -1,20 +1,19 @@
 """Phrases whose words keep company far more often than chance, per language.
 
-Frequent phrases are found by partitioning. Each task cuts its rows into shards
-of bounded size and mines each shard completely, at a support lowered in
-proportion to the shard's share of all words: a phrase that is frequent overall
-reaches that support in one shard at least. The phrases found in any shard are
-the candidates. A second pass over all shards counts every candidate exactly.
-
-Candidates travel as one bitmap of fixed size, set at their hashes. A phrase that
-shares a bit with a candidate is counted too and falls to the exact threshold at
-the end, so clashes cost time, never results.
+Frequent phrases are found length by length. A phrase can be frequent only if both
+phrases one word shorter in it are, so each pass over the texts counts just those.
+Tasks cut their rows into shards of bounded size and send one count a shard for each
+phrase: what is counted and sent grows with the corpus, not faster.
+
+What a pass found frequent travels to the next as one bitmap of fixed size, set at the
+hashes. A phrase that shares a bit with a frequent one lets longer ones be counted that
+fall to the exact threshold, so clashes cost time, never results.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -27,8 +26,8 @@ from driftload.session import materialize
 
 #: Bits of the candidate bitmap: 16 MB, whatever the corpus.
 SLOTS = 1 << 27
-#: Least bytes of text in a shard, as far as its task has them.
-SHARD_BYTES = 16 << 20
+#: Bytes of text in a shard; two or three workers share an executor's memory outside the heap.
+SHARD_BYTES = 8 << 20
 #: Rows sent to Spark at once.
 SENT = 50_000
 
@@ -86,34 +85,23 @@ class Shard:
     def word_hashes(self) -> np.ndarray:
         return _hashes(self.words)
 
-    def phrases(self, longest: int, keep) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(length, first places, counts) of the phrases that ``keep(first places, length, counts)`` lets pass.
-
-        A phrase is looked at only where both phrases one word shorter have passed.
-        """
-        at = np.arange(len(self.word), dtype=np.int32)
-        code = np.full(len(at) + 1, -1, np.int32)
-        key = self.lang.astype(np.int64) * max(1, len(self.words)) + self.word
-        for length in range(1, longest + 1):
-            first, same, counts = _groups(key)
-            good = keep(at[first], length, counts)
-            yield length, at[first][good], counts[good]
-            passed = good[same]
-            at, same = at[passed], same[passed]
-            code[:] = -1
-            code[at] = same
-            longer = (code[at + 1] >= 0) & (self.room[at] >= length)
-            at = at[longer]
-            key = same[longer].astype(np.int64)
-            key *= max(1, len(self.words))
-            key += self.word[at + length]
-
-    def slots(self, at: np.ndarray, length: int) -> np.ndarray:
-        """The bit of the candidate bitmap for each phrase of ``length`` words at the given places."""
+    def phrases(self, length: int, frequent=None) -> tuple[np.ndarray, np.ndarray]:
+        """A place and the count of each phrase of ``length`` words; with ``frequent``, only if both shorter phrases in it pass that."""
+        at = np.flatnonzero(self.room >= length - 1)
+        if frequent is not None:
+            for first in (0, 1):
+                at = at[frequent(self.hashes(at + first, length - 1))]
+        same = self.lang[at]
+        for i in range(length):
+            first, same, counts = _groups(same.astype(np.int64) * max(1, len(self.words)) + self.word[at + i])
+        return at[first], counts
+
+    def hashes(self, at: np.ndarray, length: int) -> np.ndarray:
+        """A hash of each phrase of ``length`` words at the given places, and of its language."""
         h = self.lang_hashes[self.lang[at]]
         for i in range(length):
             h = _mixed(h) + self.word_hashes[self.word[at + i]]
-        return (_mixed(h) % np.uint64(SLOTS)).astype(np.int64)
+        return _mixed(h)
 
     def spelled(self, at: np.ndarray, length: int) -> pa.Array:
         """The phrases of ``length`` words at the given places, joined by blanks."""
@@ -122,8 +110,8 @@ class Shard:
 
 
 def _groups(key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First place of each distinct value, the number of every element's value, and counts; ``np.unique`` takes twice the memory."""
-    order = np.argsort(key, kind="stable")
+    """A place of each distinct value, the number of every element's value, and counts; ``np.unique`` takes twice the memory."""
+    order = np.argsort(key)
     held = key[order]
     new = np.ones(len(key), bool)
     np.not_equal(held[1:], held[:-1], out=new[1:])
@@ -156,63 +144,65 @@ def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.R
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
-    """The rows of one task in shards of ``SHARD_BYTES`` to twice that, so that none is too small to tell what is frequent."""
+    """The rows of one task in shards of about ``SHARD_BYTES``."""
     held: list[pa.RecordBatch] = []
-    sizes: list[int] = []
-    for piece, size in _slices(batches, SHARD_BYTES // 16):
+    total = 0
+    for piece, size in _slices(batches, SHARD_BYTES // 8):
         held.append(piece)
-        sizes.append(size)
-        if sum(sizes) >= 2 * SHARD_BYTES:
-            cut = int(np.searchsorted(np.cumsum(sizes), SHARD_BYTES)) + 1
-            full, held, sizes = held[:cut], held[cut:], sizes[cut:]
+        total += size
+        if total >= SHARD_BYTES:
+            full, held, total = held, [], 0
             yield Shard(full)
     if held:
         yield Shard(held)
 
 
-def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard in _shards(batches):
-        yield pa.RecordBatch.from_arrays([shard.langs, pa.array(shard.lang_sizes())], names=["lang", "n"])
-        del shard  # before the next one is made
+def _member(bitmap):
+    """Whether the bits of some hashes are set in a broadcast bitmap."""
+    bits = np.frombuffer(bitmap.value, np.uint8)
 
+    def member(hashes: np.ndarray) -> np.ndarray:
+        slots = hashes % np.uint64(SLOTS)
+        return (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-def _miner(totals: dict[str, int], support: int, longest: int):
-    def mined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches):
-            # Of the (support - 1) copies a rare phrase may have at most, this shard's share; one more is frequent here.
-            shares = [(support - 1) * int(n) // max(1, totals[x]) + 1 for x, n in zip(shard.langs.to_pylist(), shard.lang_sizes())]
-            need = np.array(shares, np.int64)
-            for length, at, _ in shard.phrases(longest, lambda at, _, counts: counts >= need[shard.lang[at]]):
-                for i in range(0, len(at), SENT):
-                    yield pa.RecordBatch.from_arrays([pa.array(shard.slots(at[i : i + SENT], length))], names=["slot"])
-            del shard
+    return member
 
-    return mined
 
+def _counter(lengths: tuple[int, ...], bitmap=None):
+    """Counts each shard's phrases of the given lengths; without a ``bitmap`` of shorter ones, also all words, as a null phrase."""
 
-def _counter(bitmap, longest: int):
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(bitmap.value, np.uint8)
+        frequent, names = bitmap and _member(bitmap), ["lang", "phrase", "f"]
         for shard in _shards(batches):
-
-            def candidate(at: np.ndarray, length: int, _) -> np.ndarray:
-                slots = shard.slots(at, length)
-                return (bits[slots >> 3] >> (slots & 7)) & 1 == 1
-
-            for length, places, counts in shard.phrases(longest, candidate):
+            if bitmap is None:
+                yield pa.RecordBatch.from_arrays([shard.langs, pa.nulls(len(shard.langs), pa.string()), pa.array(shard.lang_sizes())], names=names)
+            for length in lengths:
+                places, counts = shard.phrases(length, frequent)
                 for i in range(0, len(places), SENT):
                     at = places[i : i + SENT]
-                    columns = [shard.langs.take(pa.array(shard.lang[at])), shard.spelled(at, length), pa.array(np.full(len(at), length, np.int32)), pa.array(counts[i : i + SENT])]
-                    yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "length", "f"])
-            del shard, candidate
+                    columns = [shard.langs.take(pa.array(shard.lang[at])), shard.spelled(at, length), pa.array(counts[i : i + SENT])]
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
+            del shard  # before the next one is made
 
     return counted
 
 
-def _bitmap(slots: DataFrame) -> bytes:
-    """One bit for each possible slot, set where ``slots`` has it: ``SLOTS / 8`` bytes, however many rows there are."""
-    slot = F.col("slot") + 1  # the bitmap functions number positive values from 1
-    placed = slots.select(F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("bit"))
+def _hasher(length: int):
+    """The hashes of texts that are phrases of ``length`` words; shorter ones have none."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shards(batches):
+            hashes = shard.hashes(np.flatnonzero(shard.room >= length - 1), length)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], names=["hash"])
+            del shard
+
+    return hashed
+
+
+def _bitmap(hashes: DataFrame) -> bytes:
+    """One bit for each possible slot, set where a hash falls: ``SLOTS / 8`` bytes, however many rows there are."""
+    slot = F.col("hash").bitwiseAND(SLOTS - 1) + 1  # the bitmap functions number positive values from 1
+    placed = hashes.select(F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("bit"))
     # dealt by bucket first, so that no task sends nearly empty parts of the whole bitmap
     parts = placed.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
     whole = bytearray(SLOTS // 8)
@@ -232,13 +222,18 @@ def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5) -> t
     Repeated rows count each time; an empty table gives none.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    sizes = materialize(texts.mapInArrow(_sizes, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n")), "languages")
-    totals = {r.lang: r.n for r in sizes.collect()}
-    slots = texts.mapInArrow(_miner(totals, support, longest), "slot long")
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(slots))
-    counts = texts.mapInArrow(_counter(bitmap, longest), "lang string, phrase string, length int, f long")
-    counts = counts.groupBy("lang", "phrase", "length").agg(F.sum("f").alias("f")).filter(F.col("f") >= support)
-    return materialize(counts, "phrases"), sizes
+    found, bitmap = [], None
+    for length in range(2, max(2, longest) + 1):
+        # most words are frequent, so counting them first would spare few pairs
+        lengths = tuple(range(1, min(2, longest) + 1)) if length == 2 else (length,)
+        counts = texts.mapInArrow(_counter(lengths, bitmap), "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+        found.append(materialize(counts.filter((F.col("f") >= support) | F.col("phrase").isNull()), "phrases"))
+        if length < longest:
+            kept = found[-1].filter("phrase IS NOT NULL").select(F.col("phrase").alias("text"), "lang")
+            bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(kept.mapInArrow(_hasher(length), "hash long")))
+    phrases = reduce(DataFrame.unionByName, found).filter("phrase IS NOT NULL")
+    phrases = phrases.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("length"), "f")
+    return phrases, found[0].filter("phrase IS NULL").select("lang", F.col("f").alias("n"))
 
 
 def _part(begin, length) -> F.Column:

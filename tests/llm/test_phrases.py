@@ -53,3 +53,22 @@ def test_large_counts_stay_exact(spark):
     a, n, left, right = 3 * 10**11, 9 * 10**13, 4 * 10**11, 5 * 10**11
     row = spark.sql(f"SELECT CAST({a}L AS DECIMAL(18, 0)) * 1000 * CAST({n}L AS DECIMAL(15, 0)) DIV (CAST({left}L AS DECIMAL(18, 0)) * CAST({right}L AS DECIMAL(18, 0)))").first()
     assert row[0] == 1000 * a * n // (left * right)
+
+
+def test_rows_sent_do_not_outgrow_the_corpus(spark, monkeypatch):
+    """Made-up texts with phrases found once each: however many shards there are, only pairs and words are counted for them."""
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 2_000)
+    rare = [(" ".join(f"w{i}x{j}" for j in range(40)), "x") for i in range(200)]
+    docs = spark.createDataFrame([*rare, *[("one two three four five six", "x")] * 5], "text string, lang string").coalesce(1)
+    counter, lengths = phrases._counter, []
+
+    def watched(sizes, bitmap=None):
+        count = counter(sizes, bitmap)
+        if bitmap is not None:
+            rows = docs.mapInArrow(count, "lang string, phrase string, f long")
+            lengths.append((sizes, rows.select("phrase").distinct().count()))
+        return count
+
+    monkeypatch.setattr(phrases, "_counter", watched)
+    assert sorted(map(tuple, collocations(docs, 5).collect())) == brute_force([tuple(r) for r in docs.collect()], 5, 2000)
+    assert lengths == [((3,), 4), ((4,), 3), ((5,), 2)]
