@@ -137,3 +137,21 @@ def test_polls_written_together_make_a_file_each_and_stale_ones_go(spark):
     assert wh.table("t.polls").count() == 720
     wh.write_commit("t.polls", rows.where("commit_id != 'run.p9'"), "run")
     assert wh.table("t.polls").count() == 720
+
+
+def test_dead_letters_are_found_once_for_all_tables(spark, monkeypatch):
+    """Two feeds with a made-up broken line each."""
+    feeds = [feed(), feed("g", "other", dead="t.others_failed")]
+    landing = make_landing(spark, [{"path": f"{folder}/{i}.csv", "lines": [b"a,b", b"1,2", b"\xff,3"]} for i, folder in enumerate(("in", "other"))], feeds)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    found = loading.dead_letters
+    monkeypatch.setattr(loading, "dead_letters", lambda x: (rows := found(x)).mapInPandas(counted, rows.schema))
+    monkeypatch.setattr(loading.Landing, "read", lambda *_: landing)
+    tables = [r.table_name for r in loading.dead_letter_sink(spark, "").collect()]
+    assert sorted(tables) == ["t.deltas_failed", "t.others_failed"] and read.value == 2
