@@ -1,19 +1,20 @@
 """Phrases whose words keep company far more often than chance, per language.
 
 Frequent phrases are found length by length. A phrase can be frequent only if both
-phrases one word shorter in it are, so each pass over the texts counts just those.
-Tasks cut their rows into shards of bounded size and send one count a shard for each
-phrase: what is counted and sent grows with the corpus, not faster.
-
-What a pass found frequent travels to the next as one bitmap of fixed size, set at the
-hashes. A phrase that shares a bit with a frequent one lets longer ones be counted that
-fall to the exact threshold, so clashes cost time, never results.
+phrases one word shorter in it are, so each pass over the texts counts just those,
+by their hashes and over the whole corpus. The last pass counts what is left by its
+text. Tasks cut their rows into shards of bounded size and send one count a shard
+for each phrase: what is counted and sent grows with the corpus, not faster.
+
+What a pass found frequent travels as one bitmap of fixed size, set at the hashes. A
+phrase that shares a hash or a bit with a frequent one is counted too and falls to the
+exact threshold at the end, so clashes cost time, never results.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property, reduce
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -85,16 +86,27 @@ class Shard:
     def word_hashes(self) -> np.ndarray:
         return _hashes(self.words)
 
-    def phrases(self, length: int, frequent=None) -> tuple[np.ndarray, np.ndarray]:
-        """A place and the count of each phrase of ``length`` words; with ``frequent``, only if both shorter phrases in it pass that."""
-        at = np.flatnonzero(self.room >= length - 1)
-        if frequent is not None:
-            for first in (0, 1):
-                at = at[frequent(self.hashes(at + first, length - 1))]
-        same = self.lang[at]
-        for i in range(length):
-            first, same, counts = _groups(same.astype(np.int64) * max(1, len(self.words)) + self.word[at + i])
-        return at[first], counts
+    def phrases(self, longest: int, keep) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(length, first places, counts) of the phrases that ``keep(first places, length, counts)`` lets pass.
+
+        A phrase is looked at only where both phrases one word shorter have passed.
+        """
+        at = np.arange(len(self.word), dtype=np.int32)
+        code = np.full(len(at) + 1, -1, np.int32)
+        key = self.lang.astype(np.int64) * max(1, len(self.words)) + self.word
+        for length in range(1, longest + 1):
+            first, same, counts = _groups(key)
+            good = keep(at[first], length, counts)
+            yield length, at[first][good], counts[good]
+            passed = good[same]
+            at, same = at[passed], same[passed]
+            code[:] = -1
+            code[at] = same
+            longer = (code[at + 1] >= 0) & (self.room[at] >= length)
+            at = at[longer]
+            key = same[longer].astype(np.int64)
+            key *= max(1, len(self.words))
+            key += self.word[at + length]
 
     def hashes(self, at: np.ndarray, length: int) -> np.ndarray:
         """A hash of each phrase of ``length`` words at the given places, and of its language."""
@@ -103,6 +115,14 @@ class Shard:
             h = _mixed(h) + self.word_hashes[self.word[at + i]]
         return _mixed(h)
 
+    def places(self, length: int, frequent=None) -> np.ndarray:
+        """Where phrases of ``length`` words begin; with ``frequent``, only those in which both shorter phrases pass it."""
+        at = np.flatnonzero(self.room >= length - 1)
+        if frequent is not None:
+            for first in (0, 1):
+                at = at[frequent(self.hashes(at + first, length - 1))]
+        return at
+
     def spelled(self, at: np.ndarray, length: int) -> pa.Array:
         """The phrases of ``length`` words at the given places, joined by blanks."""
         parts = [self.words.take(pa.array(self.word[at + i])) for i in range(length)]
@@ -110,8 +130,8 @@ class Shard:
 
 
 def _groups(key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A place of each distinct value, the number of every element's value, and counts; ``np.unique`` takes twice the memory."""
-    order = np.argsort(key)
+    """First place of each distinct value, the number of every element's value, and counts; ``np.unique`` takes twice the memory."""
+    order = np.argsort(key, kind="stable")
     held = key[order]
     new = np.ones(len(key), bool)
     np.not_equal(held[1:], held[:-1], out=new[1:])
@@ -168,38 +188,46 @@ def _member(bitmap):
     return member
 
 
-def _counter(lengths: tuple[int, ...], bitmap=None):
-    """Counts each shard's phrases of the given lengths; without a ``bitmap`` of shorter ones, also all words, as a null phrase."""
+def _finder(lengths: tuple[int, ...], bitmap=None):
+    """Counts each shard's phrases of the given lengths by hash; with ``bitmap``, only those whose shorter phrases are in it."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, names = bitmap and _member(bitmap), ["lang", "phrase", "f"]
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = bitmap and _member(bitmap)
         for shard in _shards(batches):
-            if bitmap is None:
-                yield pa.RecordBatch.from_arrays([shard.langs, pa.nulls(len(shard.langs), pa.string()), pa.array(shard.lang_sizes())], names=names)
             for length in lengths:
-                places, counts = shard.phrases(length, frequent)
-                for i in range(0, len(places), SENT):
-                    at = places[i : i + SENT]
-                    columns = [shard.langs.take(pa.array(shard.lang[at])), shard.spelled(at, length), pa.array(counts[i : i + SENT])]
-                    yield pa.RecordBatch.from_arrays(columns, names=names)
+                hashes, counts = np.unique(shard.hashes(shard.places(length, frequent), length), return_counts=True)
+                for i in range(0, len(hashes), SENT):
+                    columns = [pa.array(hashes[i : i + SENT].view(np.int64)), pa.array(counts[i : i + SENT])]
+                    yield pa.RecordBatch.from_arrays(columns, names=["hash", "f"])
             del shard  # before the next one is made
 
-    return counted
+    return found
 
 
-def _hasher(length: int):
-    """The hashes of texts that are phrases of ``length`` words; shorter ones have none."""
+def _counter(bitmap, known: int, longest: int):
+    """Counts each shard's phrases by text, up to ``known`` words only those in ``bitmap``; a null phrase counts all words."""
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = _member(bitmap)
+        names = ["lang", "phrase", "length", "f"]
         for shard in _shards(batches):
-            hashes = shard.hashes(np.flatnonzero(shard.room >= length - 1), length)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], names=["hash"])
-            del shard
+            langs = len(shard.langs)
+            yield pa.RecordBatch.from_arrays([shard.langs, pa.nulls(langs, pa.string()), pa.array(np.zeros(langs, np.int32)), pa.array(shard.lang_sizes())], names=names)
+
+            def candidate(at: np.ndarray, length: int, _) -> np.ndarray:
+                return frequent(shard.hashes(at, length)) if length <= known else np.ones(len(at), bool)
 
-    return hashed
+            for length, places, counts in shard.phrases(longest, candidate):
+                for i in range(0, len(places), SENT):
+                    at = places[i : i + SENT]
+                    columns = [shard.langs.take(pa.array(shard.lang[at])), shard.spelled(at, length), pa.array(np.full(len(at), length, np.int32)), pa.array(counts[i : i + SENT])]
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
+            del shard, candidate
+
+    return counted
 
 
-def _bitmap(hashes: DataFrame) -> bytes:
+def _bitmap(hashes: DataFrame) -> np.ndarray:
     """One bit for each possible slot, set where a hash falls: ``SLOTS / 8`` bytes, however many rows there are."""
     slot = F.col("hash").bitwiseAND(SLOTS - 1) + 1  # the bitmap functions number positive values from 1
     placed = hashes.select(F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("bit"))
@@ -209,7 +237,7 @@ def _bitmap(hashes: DataFrame) -> bytes:
     for r in parts.toLocalIterator():
         begin = (r.bucket - 1) * len(r.bits)
         whole[begin : begin + len(r.bits)] = r.bits
-    return bytes(whole)
+    return np.frombuffer(whole, np.uint8)
 
 
 def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -222,18 +250,18 @@ def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5) -> t
     Repeated rows count each time; an empty table gives none.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    found, bitmap = [], None
-    for length in range(2, max(2, longest) + 1):
+    context = docs.sparkSession.sparkContext
+    bits, bitmap, known = np.zeros(SLOTS // 8, np.uint8), None, max(2, longest - 1)
+    for length in range(2, known + 1):
         # most words are frequent, so counting them first would spare few pairs
-        lengths = tuple(range(1, min(2, longest) + 1)) if length == 2 else (length,)
-        counts = texts.mapInArrow(_counter(lengths, bitmap), "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-        found.append(materialize(counts.filter((F.col("f") >= support) | F.col("phrase").isNull()), "phrases"))
-        if length < longest:
-            kept = found[-1].filter("phrase IS NOT NULL").select(F.col("phrase").alias("text"), "lang")
-            bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(kept.mapInArrow(_hasher(length), "hash long")))
-    phrases = reduce(DataFrame.unionByName, found).filter("phrase IS NOT NULL")
-    phrases = phrases.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("length"), "f")
-    return phrases, found[0].filter("phrase IS NULL").select("lang", F.col("f").alias("n"))
+        lengths = (1, 2) if length == 2 else (length,)
+        hashes = texts.mapInArrow(_finder(lengths, bitmap), "hash long, f long").groupBy("hash").agg(F.sum("f").alias("f"))
+        bits = bits | _bitmap(hashes.filter(F.col("f") >= support))
+        bitmap = context.broadcast(bits.tobytes())
+    counts = texts.mapInArrow(_counter(bitmap, known, longest), "lang string, phrase string, length int, f long")
+    counts = counts.groupBy("lang", "phrase", "length").agg(F.sum("f").alias("f")).filter((F.col("f") >= support) | (F.col("length") == 0))
+    counts = materialize(counts, "phrases")
+    return counts.filter("length > 0"), counts.filter("length = 0").select("lang", F.col("f").alias("n"))
 
 
 def _part(begin, length) -> F.Column:

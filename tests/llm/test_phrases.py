@@ -56,19 +56,19 @@ def test_large_counts_stay_exact(spark):
 
 
 def test_rows_sent_do_not_outgrow_the_corpus(spark, monkeypatch):
-    """Made-up texts with phrases found once each: however many shards there are, only pairs and words are counted for them."""
+    """Made-up texts with phrases found once each: however many shards there are, no more than pairs of their words are counted."""
     monkeypatch.setattr(phrases, "SHARD_BYTES", 2_000)
     rare = [(" ".join(f"w{i}x{j}" for j in range(40)), "x") for i in range(200)]
     docs = spark.createDataFrame([*rare, *[("one two three four five six", "x")] * 5], "text string, lang string").coalesce(1)
-    counter, lengths = phrases._counter, []
+    finder, lengths = phrases._finder, []
 
     def watched(sizes, bitmap=None):
-        count = counter(sizes, bitmap)
+        count = finder(sizes, bitmap)
         if bitmap is not None:
-            rows = docs.mapInArrow(count, "lang string, phrase string, f long")
-            lengths.append((sizes, rows.select("phrase").distinct().count()))
+            rows = docs.mapInArrow(count, "hash long, f long")
+            lengths.append((sizes, rows.select("hash").distinct().count()))
         return count
 
-    monkeypatch.setattr(phrases, "_counter", watched)
+    monkeypatch.setattr(phrases, "_finder", watched)
     assert sorted(map(tuple, collocations(docs, 5).collect())) == brute_force([tuple(r) for r in docs.collect()], 5, 2000)
-    assert lengths == [((3,), 4), ((4,), 3), ((5,), 2)]
+    assert lengths == [((3,), 4), ((4,), 3)]
