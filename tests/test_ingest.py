@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from driftload.operators import records
 from driftload.plans import ingest, loading
 from driftload.sinks.tables import MissingTableError, Warehouse
 from driftload.sources.landing import Landing
@@ -155,3 +156,10 @@ def test_dead_letters_are_found_once_for_all_tables(spark, monkeypatch):
     monkeypatch.setattr(loading.Landing, "read", lambda *_: landing)
     tables = [r.table_name for r in loading.dead_letter_sink(spark, "").collect()]
     assert sorted(tables) == ["t.deltas_failed", "t.others_failed"] and read.value == 2
+
+
+def test_held_lines_carry_only_what_is_written(spark):
+    landing = make_landing(spark, [{"path": "in/a.csv", "lines": [b"a,b", b"1,2", b"short"]}])
+    held = ingest.routed_columns(records.keyed_lines(landing))
+    assert not {"header", "names", "fields", "payload"} & set(held.columns)
+    assert [r.raw for r in held.orderBy("line_no").collect()] == [None, b"short"]
