@@ -3,8 +3,9 @@
 Frequent phrases are found length by length. A phrase can be frequent only if both
 phrases one word shorter in it are, so each pass over the texts counts just those,
 by their hashes and over the whole corpus. The last pass counts what is left by its
-text. Tasks cut their rows into shards of bounded size and send one count a shard
-for each phrase: what is counted and sent grows with the corpus, not faster.
+text. Tasks cut their rows into shards of bounded size. In the last pass they add up
+the counts of their shards, so that a phrase found all over the corpus is sent once by
+each task, not once for each shard.
 
 What a pass found frequent travels as one bitmap of fixed size, set at the hashes. A
 phrase that shares a hash or a bit with a frequent one is counted too and falls to the
@@ -31,6 +32,8 @@ SLOTS = 1 << 27
 SHARD_BYTES = 8 << 20
 #: Rows sent to Spark at once.
 SENT = 50_000
+#: Phrases whose counts a task holds from one shard to the next; beyond that they are sent.
+HELD = 500_000
 
 #: What a byte is to the splitter: 0 part of a word, 1 blank between words, 2 end of a piece.
 KIND = np.zeros(256, np.uint8)
@@ -204,15 +207,24 @@ def _finder(lengths: tuple[int, ...], bitmap=None):
     return found
 
 
+def _summed(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """One row for each phrase in some batches of counts."""
+    table = pa.Table.from_batches(held)
+    sums = table.group_by(table.column_names[:-1], use_threads=False).aggregate([("f", "sum")])
+    return sums.rename_columns(table.column_names).to_batches(SENT)
+
+
 def _counter(bitmap, known: int, longest: int):
-    """Counts each shard's phrases by text, up to ``known`` words only those in ``bitmap``; a null phrase counts all words."""
+    """Counts a task's phrases by text, up to ``known`` words only those in ``bitmap``; a null phrase counts all words."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = _member(bitmap)
         names = ["lang", "phrase", "length", "f"]
+        held: list[pa.RecordBatch] = []
+        rows = 0
         for shard in _shards(batches):
             langs = len(shard.langs)
-            yield pa.RecordBatch.from_arrays([shard.langs, pa.nulls(langs, pa.string()), pa.array(np.zeros(langs, np.int32)), pa.array(shard.lang_sizes())], names=names)
+            held.append(pa.RecordBatch.from_arrays([shard.langs, pa.nulls(langs, pa.string()), pa.array(np.zeros(langs, np.int32)), pa.array(shard.lang_sizes())], names=names))
 
             def candidate(at: np.ndarray, length: int, _) -> np.ndarray:
                 return frequent(shard.hashes(at, length)) if length <= known else np.ones(len(at), bool)
@@ -221,8 +233,16 @@ def _counter(bitmap, known: int, longest: int):
                 for i in range(0, len(places), SENT):
                     at = places[i : i + SENT]
                     columns = [shard.langs.take(pa.array(shard.lang[at])), shard.spelled(at, length), pa.array(np.full(len(at), length, np.int32)), pa.array(counts[i : i + SENT])]
-                    yield pa.RecordBatch.from_arrays(columns, names=names)
-            del shard, candidate
+                    held.append(pa.RecordBatch.from_arrays(columns, names=names))
+                    rows += len(at)
+                    if rows >= HELD:
+                        yield from held
+                        held, rows = [], 0
+            del shard, candidate  # before the counts are added up
+            if held:
+                held = _summed(held)
+                rows = sum(batch.num_rows for batch in held)
+        yield from held
 
     return counted
 

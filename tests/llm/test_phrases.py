@@ -1,5 +1,8 @@
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
+
+import pyarrow as pa
 
 from driftload.llm import phrases
 from driftload.llm.phrases import collocations
@@ -72,3 +75,20 @@ def test_rows_sent_do_not_outgrow_the_corpus(spark, monkeypatch):
     monkeypatch.setattr(phrases, "_finder", watched)
     assert sorted(map(tuple, collocations(docs, 5).collect())) == brute_force([tuple(r) for r in docs.collect()], 5, 2000)
     assert lengths == [((3,), 4), ((4,), 3)]
+
+
+def test_a_task_sends_each_phrase_once(monkeypatch):
+    """Made-up texts in many shards of one task: counts are added up before they are sent, unless there are too many to hold."""
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 2_000)
+    texts = pa.RecordBatch.from_pydict({"text": ["one two three", "two three, four"] * 500, "lang": ["x", "y"] * 500})
+    every = SimpleNamespace(value=b"\xff" * (phrases.SLOTS // 8))
+    expected = Counter({(lang, phrase): 500 for lang, phrase in [*(("x", p) for p in ("one", "two", "three", "one two", "two three", "one two three")), *(("y", p) for p in ("two", "three", "four", "two three"))]})
+    expected |= Counter({("x", None): 1500, ("y", None): 1500})
+    for held, once in ((phrases.HELD, True), (5, False)):
+        monkeypatch.setattr(phrases, "HELD", held)
+        sent = [r for batch in phrases._counter(every, 4, 5)(iter([texts])) for r in batch.to_pylist()]
+        found = Counter()
+        for r in sent:
+            found[r["lang"], r["phrase"]] += r["f"]
+        assert found == expected
+        assert (len(sent) == len(expected)) is once
